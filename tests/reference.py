@@ -243,3 +243,63 @@ def url_extension(url) -> str:
     m = re.match(r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://[^/?#]*)?([^?#]*)", url)
     seg = m.group(1).rsplit("/", 1)[-1].split(";", 1)[0].lstrip(".")
     return "." + seg.rsplit(".", 1)[1] if "." in seg else ".dat"
+
+
+def pending(orders, ledger_rows) -> list[dict]:
+    have = {r["partner_order_id"] for r in ledger_rows}
+    return [o for o in orders if o["partner_order_id"] not in have]
+
+
+def answers(root: str) -> dict:
+    out = {}
+    for r in rows(root, "receipt_responses"):
+        out.setdefault((r["document_url"], r["attempt"]), r)
+    return out
+
+
+def outcome(order, ans: dict, cycle: int):
+    """(outcome, http_status, content, error) of one work row in ``cycle``."""
+    if is_unsafe(order["customer_code"]) or is_unsafe(order["partner_order_id"]):
+        return "unsafe_path", None, None, None
+    if not order["document_url"]:
+        return "missing_url", None, None, None
+    a = ans.get((order["document_url"], cycle))
+    if a is None:
+        return "no_answer", None, None, None
+    if a["http_status"] is None:
+        return "no_answer", None, None, a["error"]
+    if a["http_status"] == 200:
+        return "ok", 200, a["content"], a["error"]
+    return "http_error", a["http_status"], None, a["error"]
+
+
+def receipt_path(order, base="/srv/receipts"):
+    if is_unsafe(order["customer_code"]) or is_unsafe(order["partner_order_id"]):
+        return None
+    customer = "None" if order["customer_code"] is None else order["customer_code"]
+    return f"{base}/{customer}_receipts/{order['partner_order_id']}_receipt{url_extension(order['document_url'])}"
+
+
+def settle(orders, ledger_rows, ans: dict) -> dict:
+    """partner_order_id -> (cycle, receipt_path, md5_hash, final_state)."""
+    import hashlib
+
+    work = pending(orders, ledger_rows)
+    result = {o["partner_order_id"]: (None, None, None, "failing") for o in work}
+    attempts = {a for (_, a) in ans}
+    cycle = 1
+    while True:
+        left = []
+        for o in work:
+            out = outcome(o, ans, cycle)
+            if out[0] == "ok":
+                result[o["partner_order_id"]] = (
+                    cycle, receipt_path(o), None if out[2] is None else hashlib.md5(out[2]).hexdigest(), "stored",
+                )
+            else:
+                left.append(o)
+        work = left
+        if cycle not in attempts:
+            break
+        cycle += 1
+    return result
