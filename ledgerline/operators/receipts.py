@@ -160,3 +160,16 @@ def append_ledger(ledger: DataFrame, rows: DataFrame) -> DataFrame:
     """The ledger with ``rows`` whose keys it lacks; every existing row is kept as is."""
     fresh = rows.select(*LEDGER_COLUMNS).join(ledger.select(ORDER_KEY), ORDER_KEY, "left_anti")
     return ledger.select(*LEDGER_COLUMNS).unionByName(fresh)
+
+
+# DuckDB SQL for the work lists, over views named after the tables.
+
+PENDING_RECEIPTS_SQL = """
+SELECT o.partner_order_id, o.transaction_id, o.customer_code, o.document_url
+FROM order_state o ANTI JOIN receipt_ledger l ON o.partner_order_id = l.partner_order_id
+"""
+
+RETRY_RECEIPTS_SQL = """
+SELECT o.partner_order_id, o.transaction_id, o.customer_code, o.document_url
+FROM order_state o SEMI JOIN download_failures f ON o.partner_order_id = f.partner_order_id
+"""

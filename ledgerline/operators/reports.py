@@ -344,3 +344,118 @@ def approx_heavy_customers(records: DataFrame, threshold: float = 0.0095) -> Dat
     total = records.agg(F.count(F.lit(1))).scalar()
     shares = per_customer.select("customer_code", (F.col("n") / total).cast("double").alias("est_share"))
     return shares.where(F.col("est_share") >= threshold)
+
+
+# DuckDB SQL stating the same reports over views named after the tables.
+
+PARTNER_SUMMARY_SQL = """
+SELECT partner_id,
+       COUNT(*)::BIGINT AS total_orders,
+       COUNT(CASE WHEN status = 1 THEN 1 END)::BIGINT AS completed_orders,
+       SUM(CASE WHEN status = 1 THEN payment_amount END)::DECIMAL(28,2) AS completed_amount,
+       SUM(CASE WHEN status = 1 THEN payment_amount END)::DOUBLE
+         / NULLIF(COUNT(CASE WHEN status = 1 THEN payment_amount END), 0) AS avgamount
+FROM order_state GROUP BY partner_id
+"""
+
+PAYMENT_METHOD_SUMMARY_SQL = PARTNER_SUMMARY_SQL.replace("partner_id", "payment_method_id")
+
+RESPONSIBLE_USER_SUMMARY_SQL = """
+SELECT responsible_user_username,
+       COUNT(*)::BIGINT AS total_orders,
+       COUNT(CASE WHEN status = 1 THEN 1 END)::BIGINT AS completed_orders,
+       MAX(created_at) AS last_order
+FROM order_state GROUP BY responsible_user_username
+"""
+
+TOP_CUSTOMERS_BY_COMPLETED_AMOUNT_SQL = """
+SELECT (ROW_NUMBER() OVER (ORDER BY completed_amount DESC, customer_code ASC))::INTEGER AS rank,
+       customer_code, completed_amount
+FROM (
+  SELECT customer_code, SUM(CASE WHEN status = 1 THEN payment_amount END)::DECIMAL(28,2) AS completed_amount
+  FROM order_state WHERE customer_code IS NOT NULL GROUP BY customer_code
+) WHERE completed_amount IS NOT NULL
+ORDER BY completed_amount DESC, customer_code ASC LIMIT 100
+"""
+
+DAILY_ORDER_COUNTS_SQL = """
+SELECT CAST(created_at AS DATE) AS day,
+       COUNT(*)::BIGINT AS n_orders,
+       COUNT(CASE WHEN status = 1 THEN 1 END)::BIGINT AS n_completed,
+       SUM(CASE WHEN status = 1 THEN payment_amount END)::DECIMAL(28,2) AS completed_amount
+FROM order_state GROUP BY 1
+"""
+
+UNSAFE_RECEIPT_PATHS_SQL = """
+WITH flagged AS (
+  SELECT partner_order_id, customer_code,
+         COALESCE(contains(customer_code, '/') OR contains(customer_code, '\\') OR customer_code IN ('.', '..'), FALSE) AS bad_c,
+         COALESCE(contains(partner_order_id, '/') OR contains(partner_order_id, '\\') OR partner_order_id IN ('.', '..'), FALSE) AS bad_o
+  FROM order_state)
+SELECT partner_order_id, customer_code,
+       CASE WHEN bad_c AND bad_o THEN 'both' WHEN bad_c THEN 'customer' ELSE 'order' END AS reason
+FROM flagged WHERE bad_c OR bad_o
+"""
+
+DUPLICATE_LEDGER_ENTRIES_SQL = """
+SELECT partner_order_id, COUNT(*)::BIGINT AS n_rows, COUNT(DISTINCT md5_hash)::BIGINT AS n_hashes,
+       MIN(added_at) AS first_added, MAX(added_at) AS last_added
+FROM receipt_ledger GROUP BY partner_order_id HAVING COUNT(*) >= 2
+"""
+
+ORPHAN_LEDGER_ENTRIES_SQL = """
+SELECT l.partner_order_id, COUNT(*)::BIGINT AS n_rows, MAX(l.added_at) AS last_added
+FROM receipt_ledger l ANTI JOIN order_state o ON l.partner_order_id = o.partner_order_id
+GROUP BY l.partner_order_id
+"""
+
+RECEIPTS_PER_CUSTOMER_SQL = """
+SELECT customer_code, COUNT(DISTINCT partner_order_id)::BIGINT AS n_orders, COUNT(*)::BIGINT AS n_rows,
+       COUNT(CASE WHEN md5_hash IS NULL THEN 1 END)::BIGINT AS missing_hash
+FROM receipt_ledger GROUP BY customer_code
+"""
+
+PENDING_RECEIPTS_BY_CUSTOMER_SQL = """
+WITH pending AS (
+  SELECT o.partner_order_id, o.customer_code, o.document_url
+  FROM order_state o ANTI JOIN receipt_ledger l ON o.partner_order_id = l.partner_order_id)
+SELECT p.customer_code, COUNT(*)::BIGINT AS n_pending,
+       COUNT(CASE WHEN p.document_url IS NULL OR p.document_url = '' THEN 1 END)::BIGINT AS n_missing_url,
+       COUNT(f.partner_order_id)::BIGINT AS n_failed
+FROM pending p LEFT JOIN (SELECT DISTINCT partner_order_id FROM download_failures) f
+  ON p.partner_order_id = f.partner_order_id
+GROUP BY p.customer_code
+"""
+
+MISSING_URL_ORDERS_SQL = """
+SELECT o.partner_order_id, o.customer_code,
+       o.partner_order_id IN (SELECT partner_order_id FROM download_failures) AS in_failures
+FROM order_state o ANTI JOIN receipt_ledger l ON o.partner_order_id = l.partner_order_id
+WHERE o.document_url IS NULL OR o.document_url = ''
+"""
+
+RECEIPT_SUCCESS_BY_HOST_SQL = """
+WITH answers AS (SELECT DISTINCT ON (document_url, attempt) * FROM receipt_responses)
+SELECT NULLIF(lower(regexp_extract(document_url, '^[A-Za-z][A-Za-z0-9+.-]*://(?:[^@/?#]*@)?([^:/?#]*)', 1)), '') AS host,
+       attempt,
+       COUNT(CASE WHEN http_status = 200 THEN 1 END)::BIGINT AS n_ok,
+       COUNT(CASE WHEN http_status <> 200 THEN 1 END)::BIGINT AS n_http_error,
+       COUNT(CASE WHEN http_status IS NULL THEN 1 END)::BIGINT AS n_no_answer
+FROM answers GROUP BY 1, 2
+"""
+
+LATE_SNAPSHOTS_SQL = """
+WITH s AS (SELECT DISTINCT snapshot_id, fetched_at FROM feed_snapshots),
+w AS (SELECT snapshot_id, fetched_at,
+             MAX(fetched_at) OVER (ORDER BY snapshot_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_before
+      FROM s)
+SELECT snapshot_id, fetched_at,
+       floor(date_diff('microsecond', fetched_at, latest_before) / 1000000)::BIGINT AS lag_seconds
+FROM w WHERE fetched_at < latest_before
+"""
+
+REPLAYED_SNAPSHOTS_SQL = """
+WITH s AS (SELECT DISTINCT snapshot_id, body FROM feed_snapshots WHERE body IS NOT NULL),
+f AS (SELECT body, MIN(snapshot_id) AS first_snapshot_id FROM s GROUP BY body)
+SELECT s.snapshot_id, f.first_snapshot_id FROM s JOIN f USING (body) WHERE s.snapshot_id > f.first_snapshot_id
+"""
