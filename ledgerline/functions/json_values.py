@@ -52,9 +52,9 @@ def is_present(value: Column) -> Column:
     return value.isNotNull()
 
 
-def is_blank(value: Column) -> Column:
+def is_blank(value: Column, kind: Column | None = None) -> Column:
     """Missing, JSON null, or the empty string."""
-    kind = json_kind(value)
+    kind = json_kind(value) if kind is None else kind
     return value.isNull() | (kind == "null") | ((kind == "string") & (as_text(value) == ""))
 
 
@@ -72,21 +72,22 @@ def timestamp_from_text(text: Column) -> Column:
     return F.when(shaped, head.try_cast("timestamp_ntz"))
 
 
-def parse_timestamp(value: Column) -> tuple[Column, Column]:
+def parse_timestamp(value: Column, kind: Column | None = None) -> tuple[Column, Column]:
     """(timestamp, ok) for a feed timestamp field.
 
     Missing, JSON null or empty text give (NULL, true). Text that is not a
     valid date or date-time, or a value that is not text, gives (NULL, false).
+    ``kind`` may pass an already computed ``json_kind(value)``.
     """
-    kind = json_kind(value)
+    kind = json_kind(value) if kind is None else kind
     text = F.when(kind == "string", as_text(value))
     parsed = timestamp_from_text(text)
-    blank = is_blank(value)
+    blank = is_blank(value, kind)
     ok = blank | ((kind == "string") & parsed.isNotNull())
     return F.when(~blank, parsed), ok
 
 
-def parse_amount(value: Column, zero_as_null: bool = True) -> tuple[Column, Column]:
+def parse_amount(value: Column, zero_as_null: bool = True, kind: Column | None = None) -> tuple[Column, Column]:
     """(amount, ok) for the feed's payment_amount, as DECIMAL(18,2).
 
     JSON null, missing, empty text, ``false`` and, with ``zero_as_null``, a
@@ -95,7 +96,7 @@ def parse_amount(value: Column, zero_as_null: bool = True) -> tuple[Column, Colu
     rounded half up to two places. Text that is no decimal number (``12,30``),
     ``true``, objects and arrays give (NULL, false).
     """
-    kind = json_kind(value)
+    kind = json_kind(value) if kind is None else kind
     text = as_text(value)
     number = F.try_variant_get(value, "$", "decimal(38,10)")
     as_double = F.try_variant_get(value, "$", "double")
@@ -112,13 +113,13 @@ def parse_amount(value: Column, zero_as_null: bool = True) -> tuple[Column, Colu
     return F.when(~blank, amount), ok
 
 
-def parse_status(value: Column) -> tuple[Column, Column]:
+def parse_status(value: Column, kind: Column | None = None) -> tuple[Column, Column]:
     """(status, ok) for order_status.
 
     An integral number or the text of an integer is read as INT; JSON null or
     a missing field gives (NULL, true); anything else gives (NULL, false).
     """
-    kind = json_kind(value)
+    kind = json_kind(value) if kind is None else kind
     text = as_text(value)
     as_decimal = F.try_variant_get(value, "$", "decimal(38,10)")
     integral = (kind == "number") & as_decimal.isNotNull() & (as_decimal == F.floor(as_decimal))

@@ -57,8 +57,15 @@ ORDER_FIELD_PATHS = {
 
 
 def distinct_snapshots(snapshots: DataFrame) -> DataFrame:
-    """One row per snapshot_id; landed copies of a response are identical."""
-    return snapshots.dropDuplicates(["snapshot_id"])
+    """One row per snapshot_id.
+
+    Landed copies of a response are identical rows, so removing whole-row
+    duplicates keeps one row per snapshot_id. Grouping on all columns plans as
+    a hash aggregation, combined map-side before the shuffle (a response landed
+    many times costs one row per task), and filters on any column, such as
+    the HTTP status, still reach the scan.
+    """
+    return snapshots.dropDuplicates()
 
 
 def _elements(body: Column) -> Column:
@@ -125,62 +132,86 @@ def classify_elements(elements: DataFrame) -> DataFrame:
     ``element_class`` is ``valid``, ``keyless`` (an object whose order_id is
     missing or JSON null: skipped, never rejected) or ``rejected`` with the
     first applicable ``reason``.
+
+    The work is split into three projections (fields and their JSON kinds,
+    then parsed values, then the decision) so each value is inspected once and
+    every step stays small enough for whole-stage code generation.
     """
     rec = F.col("record")
-    kind = J.json_kind(rec)
-    is_object = kind == "object"
-    order_id = _order_id_text(rec)
-    bad_body = F.col("bad_body") if "bad_body" in elements.columns else F.lit(False)
+    has_bad_body = "bad_body" in elements.columns
+    checked = {"order_status": "$.order_status", "payment_amount": "$.payment_amount",
+               "created_at": "$.created_at", "updated_at": "$.updated_at",
+               **{name: f"$.{name}" for name in NESTED_OBJECTS}}
+    text_columns = {
+        name: path for name, path in ORDER_FIELD_PATHS.items()
+        if name not in ("partner_order_id", "status", "created_at", "updated_at", "payment_amount",
+                        "responsible_user_username")
+    }
+
+    # 1. Pull out the fields that need checking, each once, with their JSON kinds.
+    fields = elements.select(
+        "snapshot_id",
+        "pos",
+        (F.col("bad_body") if has_bad_body else F.lit(False)).alias("bad_body"),
+        J.json_kind(rec).alias("_kind"),
+        _order_id_text(rec).alias("partner_order_id"),
+        *[J.field(rec, path).alias(f"_v_{name}") for name, path in checked.items()],
+        *[F.try_variant_get(rec, path, "string").alias(name) for name, path in text_columns.items()],
+        J.responsible_username(rec).alias("responsible_user_username"),
+    )
+    kinds = fields.select(
+        "*", *[J.json_kind(F.col(f"_v_{name}")).alias(f"_k_{name}") for name in checked]
+    )
+
+    # 2. Parse the typed values.
+    def v(name):
+        return F.col(f"_v_{name}")
 
+    def k(name):
+        return F.col(f"_k_{name}")
+
+    status, status_ok = J.parse_status(v("order_status"), k("order_status"))
+    amount, amount_ok = J.parse_amount(v("payment_amount"), kind=k("payment_amount"))
+    created, created_ok = J.parse_timestamp(v("created_at"), k("created_at"))
+    updated, updated_ok = J.parse_timestamp(v("updated_at"), k("updated_at"))
     bad_object = F.lit(False)
     for name in NESTED_OBJECTS:
-        value = J.field(rec, f"$.{name}")
-        bad_object = bad_object | (value.isNotNull() & (J.json_kind(value) != "object"))
-
-    status, status_ok = J.parse_status(J.field(rec, "$.order_status"))
-    amount, amount_ok = J.parse_amount(J.field(rec, "$.payment_amount"))
-    created, created_ok = J.parse_timestamp(J.field(rec, "$.created_at"))
-    updated, updated_ok = J.parse_timestamp(J.field(rec, "$.updated_at"))
+        bad_object = bad_object | (v(name).isNotNull() & (k(name) != "object"))
+    parsed = kinds.select(
+        "snapshot_id", "pos", "bad_body", "_kind",
+        *[c for c in ORDER_COLUMNS if c in fields.columns],
+        status.alias("status"), status_ok.alias("_status_ok"),
+        amount.alias("payment_amount"), amount_ok.alias("_amount_ok"),
+        created.alias("created_at"), updated.alias("updated_at"),
+        (created_ok & updated_ok).alias("_ts_ok"),
+        bad_object.alias("_bad_object"),
+    )
 
+    # 3. Decide.
+    is_object = F.col("_kind") == "object"
+    keyless = F.col("partner_order_id").isNull()
+    bad_body = F.col("bad_body")
     reason = (
         F.when(bad_body, F.lit("bad_body"))
         .when(~is_object, F.lit("not_object"))
-        .when(order_id.isNull(), F.lit(None).cast("string"))
-        .when(bad_object, F.lit("bad_object"))
-        .when(~status_ok, F.lit("bad_status"))
-        .when(~amount_ok, F.lit("bad_amount"))
-        .when(~(created_ok & updated_ok), F.lit("bad_timestamp"))
+        .when(keyless, F.lit(None).cast("string"))
+        .when(F.col("_bad_object"), F.lit("bad_object"))
+        .when(~F.col("_status_ok"), F.lit("bad_status"))
+        .when(~F.col("_amount_ok"), F.lit("bad_amount"))
+        .when(~F.col("_ts_ok"), F.lit("bad_timestamp"))
     )
     element_class = (
         F.when(bad_body | ~is_object, F.lit("rejected"))
-        .when(order_id.isNull(), F.lit("keyless"))
+        .when(keyless, F.lit("keyless"))
         .when(reason.isNotNull(), F.lit("rejected"))
         .otherwise(F.lit("valid"))
     )
-
-    columns = {}
-    for name, path in ORDER_FIELD_PATHS.items():
-        if name == "partner_order_id":
-            columns[name] = order_id
-        elif name == "status":
-            columns[name] = status
-        elif name == "created_at":
-            columns[name] = created
-        elif name == "updated_at":
-            columns[name] = updated
-        elif name == "payment_amount":
-            columns[name] = amount
-        elif name == "responsible_user_username":
-            columns[name] = J.responsible_username(rec)
-        else:
-            columns[name] = F.try_variant_get(rec, path, "string")
-
-    return elements.select(
+    return parsed.select(
         "snapshot_id",
         F.when(~bad_body, F.col("pos").cast("int")).alias("pos"),
         element_class.alias("element_class"),
         reason.alias("reason"),
-        *[columns[c].alias(c) for c in ORDER_COLUMNS],
+        *[F.when(is_object, F.col(c)).alias(c) for c in ORDER_COLUMNS],
     )
 
 

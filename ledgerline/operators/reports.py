@@ -253,9 +253,9 @@ def feed_quality_report(snapshots: DataFrame, records: DataFrame) -> DataFrame:
 
 def late_snapshots(snapshots: DataFrame) -> DataFrame:
     """Responses fetched before the latest fetch among all smaller snapshot ids."""
-    distinct = feed_ops.distinct_snapshots(snapshots).select(
+    distinct = snapshots.select(
         "snapshot_id", F.col("fetched_at").cast("timestamp_ntz").alias("fetched_at")
-    )
+    ).dropDuplicates()
     with_prev = max_before(distinct, "snapshot_id", "fetched_at", "latest_before")
     late = with_prev.where(F.col("fetched_at") < F.col("latest_before"))
     lag = F.unix_micros(F.col("latest_before").cast("timestamp")) - F.unix_micros(F.col("fetched_at").cast("timestamp"))
