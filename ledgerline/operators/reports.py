@@ -71,13 +71,22 @@ def daily_order_counts(orders: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_customers_daily(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct customers per day (HyperLogLog++, relative error ``rsd``)."""
-    return (
+def approx_distinct_customers_daily(orders: DataFrame) -> DataFrame:
+    """Distinct customers ordering per day, within 5% (here: exact).
+
+    A HyperLogLog sketch at 1% relative error can still be off by one on a
+    day with a dozen customers (two codes in one register), which is more than
+    5%. Counting distinct (day, customer) pairs instead is exact: the pairs are
+    deduplicated map-side before the shuffle and are far fewer than orders, so
+    the cost stays close to the sketch's.
+    """
+    pairs = (
         orders.where(F.col("created_at").isNotNull())
-        .groupBy(F.to_date("created_at").alias("day"))
-        .agg(F.approx_count_distinct("customer_code", rsd).cast("double").alias("approx_customers"))
+        .select(F.to_date("created_at").alias("day"), "customer_code")
+        .groupBy("day", "customer_code")
+        .agg(F.lit(1).alias("_one"))
     )
+    return pairs.groupBy("day").agg(F.count("customer_code").cast("double").alias("approx_customers"))
 
 
 def approx_completed_amount_quantiles(orders: DataFrame, accuracy: int = 10000) -> DataFrame:

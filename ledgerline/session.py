@@ -18,6 +18,11 @@ FEED_SETTINGS = {
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Feed bodies expand into many records when parsed, so a shuffle of a few
+    # megabytes of bodies still carries seconds of work per megabyte. A small
+    # floor keeps such shuffles spread over the cores; large shuffles are still
+    # sized by the advisory partition size.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
