@@ -24,6 +24,16 @@ def _arrival() -> Column:
     return F.struct(F.col("snapshot_id"), F.col("pos"))
 
 
+def stored_for(orders: DataFrame, keyed: DataFrame) -> DataFrame:
+    """The stored rows whose key occurs in ``keyed``.
+
+    A semi-join whose small side is the batch: adaptive execution broadcasts
+    it when it is small, so the stored table is filtered where it is read
+    instead of being shuffled whole to meet a batch a fraction of its size.
+    """
+    return orders.join(keyed.select(ORDER_KEY), ORDER_KEY, "left_semi")
+
+
 def latest_per_order(records: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The last arriving record of each key: ``(partner_order_id, snapshot_id, pos, *columns)``.
 
@@ -53,9 +63,9 @@ def classify_orders(orders: DataFrame, records: DataFrame) -> DataFrame:
     ``update`` when the key is stored in ``orders`` or arrived earlier in the
     batch; so every new key has exactly one insert, its first arrival.
     """
-    stored = orders.select(ORDER_KEY).withColumn("stored", F.lit(True))
     first = first_arrivals(records)
-    marked = records.join(first, ORDER_KEY, "left").join(stored, ORDER_KEY, "left")
+    stored = stored_for(orders.select(ORDER_KEY), first).withColumn("stored", F.lit(True))
+    marked = records.join(first.join(stored, ORDER_KEY, "left"), ORDER_KEY, "left")
     is_insert = F.col("stored").isNull() & (_arrival() == F.col("first_arrival"))
     return marked.select(
         "snapshot_id", "pos", ORDER_KEY,
@@ -71,7 +81,7 @@ def load_counts(orders: DataFrame, records: DataFrame) -> DataFrame:
     needs its own arrival rank.
     """
     per_key = records.groupBy(ORDER_KEY).agg(F.count(F.lit(1)).alias("n"))
-    stored = orders.select(ORDER_KEY).withColumn("stored", F.lit(True))
+    stored = stored_for(orders.select(ORDER_KEY), per_key).withColumn("stored", F.lit(True))
     marked = per_key.join(stored, ORDER_KEY, "left")
     return marked.agg(
         F.count(F.when(F.col("stored").isNull(), F.lit(1))).cast("long").alias("added"),
@@ -108,9 +118,8 @@ def rows_differ(columns: list[str], left: str = "old", right: str = "new") -> Co
 
 def diff_orders(orders: DataFrame, batch: DataFrame) -> DataFrame:
     """Label each batch key ``insert``, ``changed`` or ``unchanged`` with its old and new customer."""
-    joined = batch.alias("new").join(
-        orders.alias("old"), F.col(f"new.{ORDER_KEY}") == F.col(f"old.{ORDER_KEY}"), "left"
-    )
+    old = stored_for(orders, batch)
+    joined = batch.alias("new").join(old.alias("old"), F.col(f"new.{ORDER_KEY}") == F.col(f"old.{ORDER_KEY}"), "left")
     change = (
         F.when(F.col(f"old.{ORDER_KEY}").isNull(), F.lit("insert"))
         .when(rows_differ(ORDER_VALUE_COLUMNS), F.lit("changed"))
@@ -126,7 +135,7 @@ def diff_orders(orders: DataFrame, batch: DataFrame) -> DataFrame:
 
 def customer_moves(orders: DataFrame, batch: DataFrame) -> DataFrame:
     """Stored orders whose customer code the batch changes (NULLs equal only to each other)."""
-    joined = batch.alias("new").join(orders.alias("old"), ORDER_KEY, "inner")
+    joined = batch.alias("new").join(stored_for(orders, batch).alias("old"), ORDER_KEY, "inner")
     return joined.where(~F.col("old.customer_code").eqNullSafe(F.col("new.customer_code"))).select(
         ORDER_KEY,
         F.col("old.customer_code").alias("old_customer"),

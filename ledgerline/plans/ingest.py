@@ -40,7 +40,7 @@ def with_arrival(orders: DataFrame) -> DataFrame:
 
 def newer_than_stored(latest: DataFrame, orders: DataFrame) -> DataFrame:
     """Keep the batch rows that arrived after the stored version of their key."""
-    stored = orders.select(ORDER_KEY, *ARRIVAL_COLUMNS)
+    stored = order_ops.stored_for(orders.select(ORDER_KEY, *ARRIVAL_COLUMNS), latest)
     joined = latest.join(stored, ORDER_KEY, "left")
     newer = F.col("arrival_snapshot_id").isNull() | (
         F.struct("snapshot_id", "pos") > F.struct("arrival_snapshot_id", "arrival_pos")
