@@ -13,8 +13,8 @@ document_url)``. A download cycle gives each work row one outcome:
 
 Downloads go through a transport. ``CapturedAnswers`` replays recorded host
 answers per ``(document_url, attempt)`` with a join, so a whole cycle is one
-distributed step; ``sources.http.HttpTransport`` performs real requests on the
-executors.
+distributed step; ``sources.receipt_http.HttpReceiptTransport`` performs real requests on
+the executors.
 """
 
 from __future__ import annotations
