@@ -1,15 +1,15 @@
 """Loading feed responses into the order table, with customers kept in step.
 
-One load is one batch: parse and classify every element once, stage the
-result, quarantine rejects, keep the last arrival per order, merge, refresh the
-customers touched by the batch and commit all of it together (see
-``plans.state``).
-
-The stored order table carries each key's arrival pair
-(``arrival_snapshot_id``, ``arrival_pos``). A batch record replaces a stored
-order only when it arrived later than the stored version, so responses that
-are replayed, or delivered out of order across batches, never roll an order
-back. Orders loaded from elsewhere have no pair and are replaced by any record.
+One load is one batch: parse and classify every element once and stage the
+result, quarantine rejects, keep the last arrival per order, write the winners
+as the batch's delta of the order table (see ``plans.order_store``), refresh the
+customers the batch touched, and commit it all together (see ``plans.state``).
+
+The order table keeps each key's arrival pair (``arrival_snapshot_id``,
+``arrival_pos``). A batch record replaces a stored order only when it arrived
+later than the stored version, so responses that are replayed, or delivered out
+of order across batches, never roll an order back. Orders loaded from elsewhere
+have no pair and are replaced by any record.
 """
 
 from __future__ import annotations
@@ -22,26 +22,20 @@ from pyspark.sql import functions as F
 from ledgerline.operators import customers as customer_ops
 from ledgerline.operators import feed as feed_ops
 from ledgerline.operators import orders as order_ops
+from ledgerline.plans.order_store import ARRIVAL_COLUMNS, LAYOUT, OrderStore, with_arrival
 from ledgerline.plans.state import VersionedState
 from ledgerline.schemas import ORDER_COLUMNS, ORDER_KEY
 from ledgerline.session import apply_feed_settings
 
-ARRIVAL_COLUMNS = ["arrival_snapshot_id", "arrival_pos"]
 STAGED = "_staged_records"
 
+def newer_than_stored(latest: DataFrame, stored: DataFrame) -> DataFrame:
+    """Keep the batch rows that arrived after the stored version of their key.
 
-def with_arrival(orders: DataFrame) -> DataFrame:
-    """The order table with arrival columns (NULL when it has none)."""
-    cols = [F.col(c) for c in ORDER_COLUMNS]
-    for c, t in zip(ARRIVAL_COLUMNS, ("long", "int")):
-        cols.append(F.col(c) if c in orders.columns else F.lit(None).cast(t).alias(c))
-    return orders.select(*cols)
-
-
-def newer_than_stored(latest: DataFrame, orders: DataFrame) -> DataFrame:
-    """Keep the batch rows that arrived after the stored version of their key."""
-    stored = order_ops.stored_for(orders.select(ORDER_KEY, *ARRIVAL_COLUMNS), latest)
-    joined = latest.join(stored, ORDER_KEY, "left")
+    ``stored`` holds the current rows of (at least) the batch's keys.
+    """
+    arrival = stored.select(ORDER_KEY, *ARRIVAL_COLUMNS)
+    joined = latest.join(arrival, ORDER_KEY, "left")
     newer = F.col("arrival_snapshot_id").isNull() | (
         F.struct("snapshot_id", "pos") > F.struct("arrival_snapshot_id", "arrival_pos")
     )
@@ -58,11 +52,18 @@ class IngestResult:
     written: bool
     state: VersionedState
 
+    @property
+    def store(self) -> OrderStore:
+        return OrderStore(self.state.spark, self.state)
+
+    def layout(self) -> dict:
+        return self.store.layout(self.batch_id)
+
     def orders(self) -> DataFrame:
-        return self.state.read("orders", self.batch_id).select(*ORDER_COLUMNS)
+        return self.store.current(self.layout()).select(*ORDER_COLUMNS)
 
     def orders_with_arrival(self) -> DataFrame:
-        return self.state.read("orders", self.batch_id)
+        return self.store.current(self.layout())
 
     def customers(self) -> DataFrame:
         return self.state.read("customers", self.batch_id)
@@ -93,62 +94,84 @@ def stage_records(snapshots: DataFrame, state: VersionedState, batch_id: int, on
 def ingest_feed(
     spark: SparkSession,
     snapshots: DataFrame,
-    orders: DataFrame,
-    customers: DataFrame,
     state: VersionedState,
     batch_id: int,
     on_error: str = "reject",
+    compact_every: int = 16,
 ) -> IngestResult:
-    """Load ``snapshots`` on top of ``orders`` and ``customers`` as batch ``batch_id``.
+    """Load ``snapshots`` on top of the newest committed version as batch ``batch_id``.
 
-    Commits the tables ``orders`` (23 columns plus the arrival pair),
-    ``customers``, ``quarantine`` (snapshot_id, pos, reason) and ``counts``
-    (added, updated, as the loader reports them). A batch id that is already
-    committed is left alone, so re-running a batch changes nothing.
+    Commits the batch's order delta, the refreshed ``customers`` table,
+    ``quarantine`` (snapshot_id, pos, reason) and ``counts`` (added, updated,
+    as the loader reports them). A batch id that is already committed is left
+    alone, so re-running a batch changes nothing.
     """
     apply_feed_settings(spark)
     if state.is_committed(batch_id):
         return IngestResult(batch_id, False, state)
+    previous = state.latest()
+    if previous is None or previous >= batch_id:
+        raise ValueError(f"batch {batch_id} must follow the newest committed batch {previous}")
+    store = OrderStore(spark, state, compact_every)
+    layout = store.layout(previous)
+    customers = state.read("customers", previous)
 
     records = stage_records(snapshots, state, batch_id, on_error)
     valid = feed_ops.flatten_orders(records)
-    before = with_arrival(orders)
-
     latest = order_ops.latest_per_order(valid)
-    batch = newer_than_stored(latest, before)
-    merged = before.join(batch.select(ORDER_KEY), ORDER_KEY, "left_anti").unionByName(batch)
-    orders_dir = state.table_dir("orders", batch_id)
-    merged.write.mode("overwrite").parquet(orders_dir)
-    after = spark.read.parquet(orders_dir)
-
-    changes = order_ops.diff_orders(before.select(*ORDER_COLUMNS), batch.select(*ORDER_COLUMNS))
-    refreshed = customer_ops.maintain_customers(customers, after.select(*ORDER_COLUMNS), changes)
-    counts = order_ops.load_counts(before, valid)
+
+    stored_dir = state.table_dir("_stored_versions", batch_id)
+    store.current_for_keys(latest, layout).write.mode("overwrite").parquet(stored_dir)
+    stored = spark.read.parquet(stored_dir)
+
+    delta_dir = state.table_dir("orders_delta", batch_id)
+    newer_than_stored(latest, stored).write.mode("overwrite").parquet(delta_dir)
+    delta = spark.read.parquet(delta_dir)
+    new_layout = store.add_delta(layout, delta_dir)
+
+    changes = order_ops.diff_orders(stored.select(*ORDER_COLUMNS), delta.select(*ORDER_COLUMNS))
+    codes = customer_ops.moved_codes(changes)
+    touched_orders = store.current_for_codes(codes, new_layout).select(*ORDER_COLUMNS)
+    refreshed = customer_ops.refresh_customers(customers, touched_orders, codes, keep_empty=True)
+    counts = order_ops.load_counts(stored, valid)
     quarantine = feed_ops.split_invalid(records)
 
+    new_layout = store.compact_if_due(new_layout, batch_id)
     state.commit(
         batch_id,
         {"customers": refreshed, "quarantine": quarantine, "counts": counts},
-        info={"orders": orders_dir},
+        info={LAYOUT: new_layout},
     )
     return IngestResult(batch_id, True, state)
 
 
-def bootstrap(spark: SparkSession, orders: DataFrame, state: VersionedState, batch_id: int = 0) -> IngestResult:
-    """Commit the starting order table and its customer summary as batch ``batch_id``."""
+def bootstrap(
+    spark: SparkSession, state: VersionedState, orders_path: str | None = None, orders: DataFrame | None = None,
+    batch_id: int = 0,
+) -> IngestResult:
+    """Commit the starting order table and its customer summary as batch ``batch_id``.
+
+    Give ``orders_path`` to use an existing Parquet order table as the base
+    without copying it, or ``orders`` to write a base from a DataFrame.
+    """
     if not state.is_committed(batch_id):
-        orders_dir = state.table_dir("orders", batch_id)
-        with_arrival(orders).write.mode("overwrite").parquet(orders_dir)
-        after = spark.read.parquet(orders_dir)
+        store = OrderStore(spark, state)
+        if orders_path is not None:
+            layout = store.base_layout(orders_path, has_arrival=False)
+        else:
+            path = state.table_dir("orders_base", batch_id)
+            with_arrival(orders).write.mode("overwrite").parquet(path)
+            layout = store.base_layout(path)
+        base = store.current(layout).select(*ORDER_COLUMNS)
         empty_counts = spark.createDataFrame([(0, 0)], "added long, updated long")
         empty_quarantine = spark.createDataFrame([], "snapshot_id long, pos int, reason string")
         state.commit(
             batch_id,
             {
-                "customers": customer_ops.customer_summary(after.select(*ORDER_COLUMNS)),
+                "customers": customer_ops.customer_summary(base),
                 "quarantine": empty_quarantine,
                 "counts": empty_counts,
             },
-            info={"orders": orders_dir},
+            info={LAYOUT: layout},
         )
     return IngestResult(batch_id, True, state)

@@ -30,7 +30,7 @@ from ledgerline.schemas import ORDER_KEY
 from ledgerline.session import apply_feed_settings, new_run_folder
 from ledgerline.sources import feed_api
 from ledgerline.sources.receipt_files import ReceiptStore, audit_receipts
-from ledgerline.sources.tables import Tables, read_parquet_table
+from ledgerline.sources.tables import Tables, read_parquet_table, table_path
 
 RECEIPT_BASE_DIR = receipt_ops.DEFAULT_BASE_DIR
 
@@ -124,9 +124,8 @@ def stream_customer_summary(spark: SparkSession, root: str) -> DataFrame:
 def _ingest(spark: SparkSession, root: str) -> ingest_plan.IngestResult:
     t = _tables(spark, root)
     state = VersionedState(spark, new_run_folder(spark, "ingest_order_feed"))
-    orders = t.order_state
-    customers = customer_ops.customer_summary(orders)
-    return ingest_plan.ingest_feed(spark, t.feed_snapshots, orders, customers, state, batch_id=1)
+    ingest_plan.bootstrap(spark, state, orders_path=table_path(root, "order_state"))
+    return ingest_plan.ingest_feed(spark, t.feed_snapshots, state, batch_id=1)
 
 
 def ingest_order_feed(spark: SparkSession, root: str) -> DataFrame:
@@ -138,10 +137,7 @@ def write_state(spark: SparkSession, root: str) -> DataFrame:
     """Commit the merged order table with its customer summary, then read the orders back."""
     result = _ingest(spark, root)
     # Writing the same batch id again is a no-op.
-    t = _tables(spark, root)
-    again = ingest_plan.ingest_feed(
-        spark, t.feed_snapshots, t.order_state, customer_ops.customer_summary(t.order_state), result.state, 1
-    )
+    again = ingest_plan.ingest_feed(spark, _tables(spark, root).feed_snapshots, result.state, 1)
     if again.written:
         raise RuntimeError("a committed batch was written twice")
     return result.orders()

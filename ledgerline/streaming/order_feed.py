@@ -19,12 +19,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.plans import ingest as ingest_plan
 from ledgerline.plans.state import VersionedState
-from ledgerline.schemas import ORDER_COLUMNS, SNAPSHOT_SCHEMA
+from ledgerline.schemas import SNAPSHOT_SCHEMA
 from ledgerline.session import apply_feed_settings, new_run_folder
-from ledgerline.sources.tables import read_parquet_table, stream_table, table_path
+from ledgerline.sources.tables import stream_table, table_path
 
 
-def _process(state: VersionedState):
+def _process(state: VersionedState, compact_every: int):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         version = int(batch_id) + 1
@@ -33,10 +33,7 @@ def _process(state: VersionedState):
             raise RuntimeError("the order state has no starting version")
         if latest >= version:
             return
-        before = ingest_plan.IngestResult(latest, False, state)
-        ingest_plan.ingest_feed(
-            spark, batch, before.orders_with_arrival(), before.customers(), state, version
-        )
+        ingest_plan.ingest_feed(spark, batch, state, version, compact_every=compact_every)
 
     return handle
 
@@ -49,6 +46,7 @@ def start_order_stream(
     available_now: bool = True,
     processing_time: str = "20 seconds",
     max_files_per_trigger: int | None = None,
+    compact_every: int = 16,
 ) -> StreamingQuery:
     """Start loading landed responses under ``source`` into ``state``.
 
@@ -58,7 +56,7 @@ def start_order_stream(
     """
     apply_feed_settings(spark)
     stream = stream_table(spark, source, SNAPSHOT_SCHEMA, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(_process(state)).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(_process(state, compact_every)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
 
@@ -68,7 +66,7 @@ class OrderStreamRun:
     state: VersionedState
 
     def final_orders(self) -> DataFrame:
-        return self.state.read("orders").select(*ORDER_COLUMNS)
+        return ingest_plan.IngestResult(self.state.latest(), False, self.state).orders()
 
     def final_customers(self) -> DataFrame:
         """The committed summary, without customers that appeared only in between.
@@ -102,12 +100,13 @@ def run_order_stream(
     state_dir: str | None = None,
     source: str | None = None,
     max_files_per_trigger: int | None = None,
+    compact_every: int = 16,
 ) -> OrderStreamRun:
     """Load everything landed under ``source`` (default: the feed table under ``root``)
     on top of ``root``'s order table, and wait until it is processed."""
     run = state_dir or new_run_folder(spark, "stream_order_feed")
     state = VersionedState(spark, f"{run}/state")
-    ingest_plan.bootstrap(spark, read_parquet_table(spark, root, "order_state"), state, 0)
+    ingest_plan.bootstrap(spark, state, orders_path=table_path(root, "order_state"))
     query = start_order_stream(
         spark,
         source or table_path(root, "feed_snapshots"),
@@ -115,6 +114,7 @@ def run_order_stream(
         f"{run}/checkpoint",
         available_now=True,
         max_files_per_trigger=max_files_per_trigger,
+        compact_every=compact_every,
     )
     query.awaitTermination()
     if query.exception() is not None:

@@ -76,18 +76,30 @@ def test_stream_restart_gives_same_table(spark, sf01):
 def test_replaying_a_committed_batch_writes_nothing(spark, sf01):
     from ledgerline.plans import ingest
     from ledgerline.plans.state import VersionedState
-    from ledgerline.sources.tables import Tables
+    from ledgerline.sources.tables import Tables, table_path
 
     t = Tables(spark, sf01)
     state = VersionedState(spark, tempfile.mkdtemp(prefix="state-"))
-    ingest.bootstrap(spark, t.order_state, state, 0)
-    first = ingest.ingest_feed(spark, t.feed_snapshots, state.read("orders", 0), state.read("customers", 0), state, 1)
-    second = ingest.ingest_feed(spark, t.feed_snapshots, state.read("orders", 0), state.read("customers", 0), state, 1)
+    ingest.bootstrap(spark, state, orders_path=table_path(sf01, "order_state"))
+    first = ingest.ingest_feed(spark, t.feed_snapshots, state, 1)
+    second = ingest.ingest_feed(spark, t.feed_snapshots, state, 1)
     assert first.written and not second.written
-    # Loading the same responses again as a new batch changes no order.
-    third = ingest.ingest_feed(spark, t.feed_snapshots, state.read("orders", 1), state.read("customers", 1), state, 2)
+    # Loading the same responses again as a new batch changes no order and no customer.
+    third = ingest.ingest_feed(spark, t.feed_snapshots, state, 2)
     assert bag(third.orders()) == bag(first.orders())
     assert bag(third.customers()) == bag(first.customers())
+    added, updated = first.counts().collect()[0]
+    assert tuple(third.counts().collect()[0]) == (0, added + updated)
+
+
+def test_compaction_keeps_the_table(spark, sf01):
+    landing = _landing(sf01, "reversed")
+    run = run_order_stream(spark, sf01, source=landing, max_files_per_trigger=1, compact_every=2)
+    from ledgerline.plans.order_store import OrderStore
+
+    layout = OrderStore(spark, run.state).layout()
+    assert len(layout["deltas"]) < 2 and layout["base_arrival"]
+    assert bag(run.final_orders(), ORDER_COLUMNS) == _expected_orders(sf01)
 
 
 def test_stream_feed_quality_counts_each_snapshot_once(spark, sf01):
