@@ -48,14 +48,17 @@ def filter_feed(requests: DataFrame, orders: DataFrame) -> DataFrame:
     columns = [
         r["column"] for r in entries.select("column").distinct().collect() if r["column"] in ORDER_COLUMNS
     ]
-    parts = [orders.select(ORDER_KEY, F.lit(MATCH_ALL).alias("column"), F.lit(MATCH_ALL).alias("value"))]
-    for c in columns:
-        parts.append(
-            orders.where(F.col(c).isNotNull()).select(ORDER_KEY, F.lit(c).alias("column"), F.col(c).cast("string").alias("value"))
-        )
-    unpivoted = parts[0]
-    for p in parts[1:]:
-        unpivoted = unpivoted.unionByName(p)
+    # One pass over the orders: each order yields the match-all pair and one
+    # (column, value) pair per filtered column.
+    pairs = F.array(
+        F.struct(F.lit(MATCH_ALL).alias("column"), F.lit(MATCH_ALL).alias("value")),
+        *[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in columns],
+    )
+    unpivoted = (
+        orders.select(ORDER_KEY, F.explode(pairs).alias("_pair"))
+        .select(ORDER_KEY, "_pair.column", "_pair.value")
+        .where(F.col("value").isNotNull())
+    )
     hits = unpivoted.join(_checked_broadcast(entries), ["column", "value"])
     matched = hits.groupBy("request_id", ORDER_KEY).agg(
         F.count(F.lit(1)).alias("n"), F.first("n_conditions").alias("n_conditions")

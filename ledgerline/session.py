@@ -13,6 +13,11 @@ from pyspark.sql import SparkSession
 # response unreadable.
 FEED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Classifying a feed element takes a few dozen aliased expressions. When
+    # such projections meet in joins, inferring constraints across every alias
+    # dominates planning (seconds per query) while adding nothing useful: the
+    # jobs filter their join keys explicitly.
+    "spark.sql.constraintPropagation.enabled": "false",
 }
 
 RECOMMENDED_SETTINGS = {
@@ -42,7 +47,7 @@ def build_session(master: str | None = None, app_name: str = "ledgerline", **con
 
 
 def apply_feed_settings(spark: SparkSession) -> None:
-    """Make JSON parsing follow the feed's rules (later duplicate keys win)."""
+    """Settings the feed jobs rely on: later duplicate JSON keys win; lean planning."""
     for key, value in FEED_SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
