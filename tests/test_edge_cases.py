@@ -2,7 +2,6 @@
 
 import datetime as dt
 import json
-import tempfile
 from decimal import Decimal
 
 from ledgerline.operators import customers as customer_ops
@@ -184,8 +183,8 @@ def test_feed_refreshes_token_once(spark):
 class FlakySession:
     """Fails on the first two attempts of each made-up URL, then answers with its bytes."""
 
-    def __init__(self):
-        self.path = tempfile.gettempdir()
+    def __init__(self, path):
+        self.path = path
 
     def get(self, url, timeout):
         import os
@@ -209,7 +208,8 @@ def test_fail_fail_succeed(spark, tmp_path):
                                        "receipt_path string, added_at timestamp_ntz, md5_hash string")
     failures = spark.createDataFrame([], "partner_order_id string")
     state = VersionedState(spark, str(tmp_path / "state"))
-    transport = HttpReceiptTransport(partitions=1, session_factory=FlakySession)
+    counters = str(tmp_path)
+    transport = HttpReceiptTransport(partitions=1, session_factory=lambda: FlakySession(counters))
     result = receipt_plan.settle(spark, orders, ledger, failures, transport, state, max_cycles=3)
     final = {r["partner_order_id"]: r for r in result.collect()}
     assert final["7"]["cycle"] == 3 and final["7"]["md5_hash"] == "900150983cd24fb0d6963f7d28e17f72"
