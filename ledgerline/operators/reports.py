@@ -468,3 +468,47 @@ WITH s AS (SELECT DISTINCT snapshot_id, body FROM feed_snapshots WHERE body IS N
 f AS (SELECT body, MIN(snapshot_id) AS first_snapshot_id FROM s GROUP BY body)
 SELECT s.snapshot_id, f.first_snapshot_id FROM s JOIN f USING (body) WHERE s.snapshot_id > f.first_snapshot_id
 """
+
+
+def order_field_changes(orders: DataFrame, batch: DataFrame) -> DataFrame:
+    """Per order column, how many stored orders the batch changes in it.
+
+    Compares the batch's latest version of each stored key with the stored row
+    (two NULLs equal) and counts, per column, the keys whose value differs,
+    with ``n_compared`` the number of stored keys in the batch. Shows which
+    fields the feed actually moves.
+    """
+    from ledgerline.operators.orders import stored_for
+    from ledgerline.schemas import ORDER_VALUE_COLUMNS
+
+    old = stored_for(orders, batch).alias("old")
+    joined = batch.alias("new").join(old, F.col(f"new.{ORDER_KEY}") == F.col(f"old.{ORDER_KEY}"), "inner")
+    counts = joined.agg(
+        F.count(F.lit(1)).cast("long").alias("n_compared"),
+        *[
+            F.count(F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(1))).cast("long").alias(c)
+            for c in ORDER_VALUE_COLUMNS
+        ],
+    )
+    pairs = ", ".join(f"'{c}', `{c}`" for c in ORDER_VALUE_COLUMNS)
+    return counts.select(
+        F.expr(f"stack({len(ORDER_VALUE_COLUMNS)}, {pairs})").alias("column", "n_changed"), "n_compared"
+    )
+
+
+def feed_key_overlap(records: DataFrame) -> DataFrame:
+    """Per response: valid records, and how many carry a key an earlier response already delivered.
+
+    Polling the first page of the API again and again re-delivers the same
+    orders; ``n_repeated`` counts records whose key arrived before (in an
+    earlier response or earlier in the same one), ``n_new_keys`` the rest.
+    The first arrival of each key is an aggregation combined map-side.
+    """
+    first = records.groupBy(ORDER_KEY).agg(F.min(F.struct("snapshot_id", "pos")).alias("_first"))
+    marked = records.join(first, ORDER_KEY, "inner")
+    repeated = F.struct("snapshot_id", "pos") > F.col("_first")
+    return marked.groupBy("snapshot_id").agg(
+        F.count(F.lit(1)).cast("long").alias("n_valid"),
+        F.count(F.when(repeated, F.lit(1))).cast("long").alias("n_repeated"),
+        F.count(F.when(~repeated, F.lit(1))).cast("long").alias("n_new_keys"),
+    )

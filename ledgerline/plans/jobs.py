@@ -523,3 +523,12 @@ def receipt_url_drift(spark: SparkSession, root: str) -> DataFrame:
 def receipt_success_by_host(spark: SparkSession, root: str) -> DataFrame:
     return reports.receipt_success_by_host(_tables(spark, root).receipt_responses)
 
+
+
+def order_field_changes(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return reports.order_field_changes(t.order_state, _batch(t))
+
+
+def feed_key_overlap(spark: SparkSession, root: str) -> DataFrame:
+    return reports.feed_key_overlap(_valid(_tables(spark, root)))

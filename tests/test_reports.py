@@ -123,3 +123,27 @@ def test_approx_heavy_customers(spark, tables_dir):
             assert code not in got
         if code in got:
             assert abs(got[code] - share) <= 0.001
+
+
+def test_order_field_changes(spark, tables_dir):
+    table = {r["partner_order_id"]: r for r in ref.rows(tables_dir, "order_state")}
+    _, _, valid = ref.feed(tables_dir)
+    stored = [(table[k], r) for k, r in ref.latest(valid).items() if k in table]
+    expected = Counter((c, sum(1 for o, n in stored if o[c] != n[c]), len(stored)) for c in ref.VALUE_COLUMNS)
+    assert bag(jobs.order_field_changes(spark, tables_dir)) == expected
+
+
+def test_feed_key_overlap(spark, tables_dir):
+    _, _, valid = ref.feed(tables_dir)
+    seen = set()
+    per = defaultdict(lambda: [0, 0, 0])
+    for r in sorted(valid, key=lambda r: (r["snapshot_id"], r["pos"])):
+        row = per[r["snapshot_id"]]
+        row[0] += 1
+        if r["partner_order_id"] in seen:
+            row[1] += 1
+        else:
+            row[2] += 1
+            seen.add(r["partner_order_id"])
+    expected = Counter((sid, *v) for sid, v in per.items())
+    assert bag(jobs.feed_key_overlap(spark, tables_dir)) == expected
