@@ -303,10 +303,6 @@ def feed_request_health(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _ordered(records: DataFrame) -> Window:
-    return Window.partitionBy(ORDER_KEY).orderBy("snapshot_id", "pos")
-
-
 def order_version_history(records: DataFrame) -> DataFrame:
     """Per key: valid records delivered, distinct responses, first and last status."""
     arrival = F.struct("snapshot_id", "pos", "status")
@@ -324,23 +320,26 @@ def status_transitions(orders: DataFrame, records: DataFrame) -> DataFrame:
     A key's sequence is its stored status (when stored) followed by its valid
     feed records in arrival order; NULL counts as a status of its own.
     """
+    from ledgerline.operators.scans import previous_by_key
+
     stored = orders.select(
         ORDER_KEY, F.lit(None).cast("long").alias("snapshot_id"), F.lit(None).cast("int").alias("pos"), "status"
     )
     seq = stored.unionByName(records.select(ORDER_KEY, "snapshot_id", "pos", "status"))
-    w = Window.partitionBy(ORDER_KEY).orderBy(F.asc_nulls_first("snapshot_id"), F.asc_nulls_first("pos"))
-    with_prev = seq.select(
-        "status", F.lag("status").over(w).alias("from_status"), F.row_number().over(w).alias("_n")
-    )
-    moves = with_prev.where((F.col("_n") > 1) & ~F.col("from_status").eqNullSafe(F.col("status")))
+    with_prev = previous_by_key(seq, ORDER_KEY, "status", "from_status", "_has_prev")
+    moves = with_prev.where(F.col("_has_prev") & ~F.col("from_status").eqNullSafe(F.col("status")))
     return moves.groupBy("from_status", F.col("status").alias("to_status")).agg(F.count(F.lit(1)).cast("long").alias("n"))
 
 
 def out_of_order_updates(records: DataFrame) -> DataFrame:
     """Records whose updated_at is older than that of the record arriving just before for the key."""
-    prev = F.lag("updated_at").over(_ordered(records))
-    with_prev = records.select("snapshot_id", "pos", ORDER_KEY, "updated_at", prev.alias("previous_updated_at"))
-    return with_prev.where(F.col("updated_at") < F.col("previous_updated_at"))
+    from ledgerline.operators.scans import previous_by_key
+
+    seq = records.select("snapshot_id", "pos", ORDER_KEY, "updated_at")
+    with_prev = previous_by_key(seq, ORDER_KEY, "updated_at", "previous_updated_at", "_has_prev")
+    return with_prev.where(F.col("updated_at") < F.col("previous_updated_at")).select(
+        "snapshot_id", "pos", ORDER_KEY, "updated_at", "previous_updated_at"
+    )
 
 
 def approx_heavy_customers(records: DataFrame, threshold: float = 0.0095) -> DataFrame:

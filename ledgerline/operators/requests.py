@@ -66,7 +66,7 @@ def filter_feed(requests: DataFrame, orders: DataFrame) -> DataFrame:
     return matched.where(F.col("n") == F.col("n_conditions")).select(F.col("request_id").cast("int"), ORDER_KEY)
 
 
-def feed_page(requests: DataFrame, orders: DataFrame, salts: int = 64) -> DataFrame:
+def feed_page(requests: DataFrame, orders: DataFrame, salts: int | None = None) -> DataFrame:
     """One ordered page per request: filter, cursor, sort keys and page size applied.
 
     Orders are ranked by the request's sort columns that exist in the order

@@ -34,14 +34,19 @@ def max_before(df: DataFrame, order_col: str, value_col: str, out_col: str, rang
     ).drop("_range", "_local_max", "_prefix_max")
 
 
-def top_k_per_group(df: DataFrame, group_col: str, order_cols: list, k_col: str, salt_col: str, salts: int = 64) -> DataFrame:
+def top_k_per_group(
+    df: DataFrame, group_col: str, order_cols: list, k_col: str, salt_col: str, salts: int | None = None
+) -> DataFrame:
     """The first ``k`` rows of each group under ``order_cols``, with ``rank`` 1..k.
 
     ``k`` comes from column ``k_col`` (constant within a group). A group is
     first split into ``salts`` parts by a hash of ``salt_col``; each part keeps
     its own first k rows, so the final per-group ranking sees at most
-    ``salts * k`` rows however large the group is.
+    ``salts * k`` rows however large the group is. ``salts`` defaults to the
+    session's shuffle partition count, so a hot group spreads over the cluster.
     """
+    if salts is None:
+        salts = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
     salted = df.withColumn("_salt", F.pmod(F.xxhash64(salt_col), F.lit(salts)))
     part_rank = F.row_number().over(Window.partitionBy(group_col, "_salt").orderBy(*order_cols))
     candidates = salted.withColumn("_part_rank", part_rank).where(F.col("_part_rank") <= F.col(k_col))
@@ -51,3 +56,32 @@ def top_k_per_group(df: DataFrame, group_col: str, order_cols: list, k_col: str,
         .where(F.col("rank") <= F.col(k_col))
         .drop("_salt", "_part_rank")
     )
+
+
+def previous_by_key(df: DataFrame, key: str, value_col: str, out_col: str, has_col: str) -> DataFrame:
+    """Add ``out_col``: ``value_col`` of the row arriving just before, for the same key.
+
+    Arrival order is ``(snapshot_id, pos)`` ascending, with a NULL snapshot_id
+    (a stored version) first. ``has_col`` tells whether a previous row exists,
+    since the previous value itself may be NULL.
+
+    Rows are windowed per (key, snapshot_id), which is bounded by the size of
+    one response; the row before the first of each group comes from a summary
+    with one row per (key, snapshot_id). So a key delivered in a large share of
+    all records is spread over its responses instead of one task.
+    """
+    in_snapshot = Window.partitionBy(key, "snapshot_id").orderBy(F.asc_nulls_first("pos"))
+    local = df.withColumn("_prev_local", F.lag(F.struct(F.col(value_col).alias("v"))).over(in_snapshot))
+    last = df.groupBy(key, "snapshot_id").agg(
+        F.max(F.struct(F.col("pos"), F.col(value_col).alias("v")))["v"].alias("_last")
+    )
+    across = Window.partitionBy(key).orderBy(F.asc_nulls_first("snapshot_id"))
+    carry = last.select(
+        key, "snapshot_id", F.lag(F.struct(F.col("_last").alias("v"))).over(across).alias("_prev_group")
+    )
+    joined = local.join(carry, local[key].eqNullSafe(carry[key]) & local["snapshot_id"].eqNullSafe(carry["snapshot_id"]), "left")
+    joined = joined.drop(carry[key]).drop(carry["snapshot_id"])
+    previous = F.coalesce(F.col("_prev_local"), F.col("_prev_group"))
+    return joined.withColumn(has_col, previous.isNotNull()).withColumn(out_col, previous["v"]).drop(
+        "_prev_local", "_prev_group"
+    )
