@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from ledgerline.operators import customers as customer_ops
 from ledgerline.operators import feed as feed_ops
 from ledgerline.operators import orders as order_ops
+from ledgerline.plans import customer_store
+from ledgerline.plans.customer_store import CustomerStore
 from ledgerline.plans.order_store import ARRIVAL_COLUMNS, LAYOUT, OrderStore, with_arrival
 from ledgerline.plans.state import VersionedState
 from ledgerline.schemas import ORDER_COLUMNS, ORDER_KEY
@@ -66,7 +68,9 @@ class IngestResult:
         return self.store.current(self.layout())
 
     def customers(self) -> DataFrame:
-        return self.state.read("customers", self.batch_id)
+        return CustomerStore(self.state.spark, self.state).current(
+            CustomerStore(self.state.spark, self.state).layout(self.batch_id)
+        )
 
     def counts(self) -> DataFrame:
         return self.state.read("counts", self.batch_id)
@@ -101,9 +105,9 @@ def ingest_feed(
 ) -> IngestResult:
     """Load ``snapshots`` on top of the newest committed version as batch ``batch_id``.
 
-    Commits the batch's order delta, the refreshed ``customers`` table,
-    ``quarantine`` (snapshot_id, pos, reason) and ``counts`` (added, updated,
-    as the loader reports them). A batch id that is already committed is left
+    Commits the batch's order delta, the recomputed rows of the customers it
+    touched (see ``plans.customer_store``), ``quarantine`` (snapshot_id, pos,
+    reason) and ``counts`` (added, updated, as the loader reports them). A batch id that is already committed is left
     alone, so re-running a batch changes nothing.
     """
     apply_feed_settings(spark)
@@ -114,7 +118,8 @@ def ingest_feed(
         raise ValueError(f"batch {batch_id} must follow the newest committed batch {previous}")
     store = OrderStore(spark, state, compact_every)
     layout = store.layout(previous)
-    customers = state.read("customers", previous)
+    customer_table = CustomerStore(spark, state)
+    customer_layout = customer_table.layout(previous)
 
     records = stage_records(snapshots, state, batch_id, on_error)
     valid = feed_ops.flatten_orders(records)
@@ -132,15 +137,18 @@ def ingest_feed(
     changes = order_ops.diff_orders(stored.select(*ORDER_COLUMNS), delta.select(*ORDER_COLUMNS))
     codes = customer_ops.moved_codes(changes)
     touched_orders = store.current_for_codes(codes, new_layout).select(*ORDER_COLUMNS)
-    refreshed = customer_ops.refresh_customers(customers, touched_orders, codes, keep_empty=True)
+    recomputed = customer_ops.recompute_customers(touched_orders, codes, keep_empty=True)
+    new_customer_layout = customer_table.write_delta(customer_layout, recomputed, batch_id)
     counts = order_ops.load_counts(stored, valid)
     quarantine = feed_ops.split_invalid(records)
 
-    new_layout = store.compact_if_due(new_layout, batch_id)
+    compacted = store.compact_if_due(new_layout, batch_id)
+    if compacted is not new_layout:
+        new_customer_layout = customer_table.compact(new_customer_layout, batch_id)
     state.commit(
         batch_id,
-        {"customers": refreshed, "quarantine": quarantine, "counts": counts},
-        info={LAYOUT: new_layout},
+        {"quarantine": quarantine, "counts": counts},
+        info={LAYOUT: compacted, customer_store.LAYOUT: new_customer_layout},
     )
     return IngestResult(batch_id, True, state)
 
@@ -163,15 +171,12 @@ def bootstrap(
             with_arrival(orders).write.mode("overwrite").parquet(path)
             layout = store.base_layout(path)
         base = store.current(layout).select(*ORDER_COLUMNS)
+        customer_layout = CustomerStore(spark, state).write_base(customer_ops.customer_summary(base), batch_id)
         empty_counts = spark.createDataFrame([(0, 0)], "added long, updated long")
         empty_quarantine = spark.createDataFrame([], "snapshot_id long, pos int, reason string")
         state.commit(
             batch_id,
-            {
-                "customers": customer_ops.customer_summary(base),
-                "quarantine": empty_quarantine,
-                "counts": empty_counts,
-            },
-            info={LAYOUT: layout},
+            {"quarantine": empty_quarantine, "counts": empty_counts},
+            info={LAYOUT: layout, customer_store.LAYOUT: customer_layout},
         )
     return IngestResult(batch_id, True, state)

@@ -74,8 +74,8 @@ class OrderStreamRun:
         A customer emptied by the feed keeps its zero row only if it had a row
         in the starting summary.
         """
-        current = self.state.read("customers")
-        start = self.state.read("customers", 0).select("customer_code")
+        current = ingest_plan.IngestResult(self.state.latest(), False, self.state).customers()
+        start = ingest_plan.IngestResult(0, False, self.state).customers().select("customer_code")
         live = current.where(F.col("total_orders") > 0)
         emptied = current.where(F.col("total_orders") == 0)
         kept = emptied.join(start, emptied["customer_code"].eqNullSafe(start["customer_code"]), "left_semi")
