@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from ledgerline.functions.orders import amount_mean, amount_sum, completed_amount, completed_count
 from ledgerline.functions.receipts import is_unsafe_name, stored_extension, url_extension, url_host
 from ledgerline.operators import feed as feed_ops
-from ledgerline.operators.scans import max_before
-from ledgerline.schemas import MONEY, ORDER_KEY
+from ledgerline.operators.orders import stored_for
+from ledgerline.operators.scans import max_before, previous_by_key
+from ledgerline.schemas import MONEY, ORDER_KEY, ORDER_VALUE_COLUMNS
 
 
 # ---------------------------------------------------------------- order table
@@ -320,8 +321,6 @@ def status_transitions(orders: DataFrame, records: DataFrame) -> DataFrame:
     A key's sequence is its stored status (when stored) followed by its valid
     feed records in arrival order; NULL counts as a status of its own.
     """
-    from ledgerline.operators.scans import previous_by_key
-
     stored = orders.select(
         ORDER_KEY, F.lit(None).cast("long").alias("snapshot_id"), F.lit(None).cast("int").alias("pos"), "status"
     )
@@ -333,8 +332,6 @@ def status_transitions(orders: DataFrame, records: DataFrame) -> DataFrame:
 
 def out_of_order_updates(records: DataFrame) -> DataFrame:
     """Records whose updated_at is older than that of the record arriving just before for the key."""
-    from ledgerline.operators.scans import previous_by_key
-
     seq = records.select("snapshot_id", "pos", ORDER_KEY, "updated_at")
     with_prev = previous_by_key(seq, ORDER_KEY, "updated_at", "previous_updated_at", "_has_prev")
     return with_prev.where(F.col("updated_at") < F.col("previous_updated_at")).select(
@@ -477,9 +474,6 @@ def order_field_changes(orders: DataFrame, batch: DataFrame) -> DataFrame:
     with ``n_compared`` the number of stored keys in the batch. Shows which
     fields the feed actually moves.
     """
-    from ledgerline.operators.orders import stored_for
-    from ledgerline.schemas import ORDER_VALUE_COLUMNS
-
     old = stored_for(orders, batch).alias("old")
     joined = batch.alias("new").join(old, F.col(f"new.{ORDER_KEY}") == F.col(f"old.{ORDER_KEY}"), "inner")
     counts = joined.agg(

@@ -44,7 +44,7 @@ def _checked_broadcast(df: DataFrame) -> DataFrame:
 
 def filter_feed(requests: DataFrame, orders: DataFrame) -> DataFrame:
     """``(request_id, partner_order_id)`` for every order each request's filter admits."""
-    entries = filter_entries(requests).cache()
+    entries = filter_entries(requests)
     columns = [
         r["column"] for r in entries.select("column").distinct().collect() if r["column"] in ORDER_COLUMNS
     ]

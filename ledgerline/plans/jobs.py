@@ -18,11 +18,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions import receipts as receipt_fns
 from ledgerline.operators import customers as customer_ops
 from ledgerline.operators import feed as feed_ops
 from ledgerline.operators import orders as order_ops
 from ledgerline.operators import receipts as receipt_ops
 from ledgerline.operators import reports
+from ledgerline.operators import requests as request_ops
 from ledgerline.plans import ingest as ingest_plan
 from ledgerline.plans import receipts as receipt_plan
 from ledgerline.plans.state import VersionedState
@@ -31,6 +33,9 @@ from ledgerline.session import apply_feed_settings, new_run_folder
 from ledgerline.sources import feed_api
 from ledgerline.sources.receipt_files import ReceiptStore, audit_receipts
 from ledgerline.sources.tables import Tables, read_parquet_table, table_path
+from ledgerline.streaming.feed_quality import run_quality_stream
+from ledgerline.streaming.order_feed import run_order_stream
+from ledgerline.streaming.receipts import run_receipt_stream
 
 RECEIPT_BASE_DIR = receipt_ops.DEFAULT_BASE_DIR
 
@@ -112,10 +117,7 @@ def maintain_customers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_customer_summary(spark: SparkSession, root: str) -> DataFrame:
-    from ledgerline.streaming.order_feed import run_order_stream
-
-    run = run_order_stream(spark, root)
-    return run.final_customers()
+    return run_order_stream(spark, root).final_customers()
 
 
 # ---------------------------------------------------------------------- feed
@@ -144,14 +146,10 @@ def write_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_order_feed(spark: SparkSession, root: str) -> DataFrame:
-    from ledgerline.streaming.order_feed import run_order_stream
-
     return run_order_stream(spark, root).final_orders()
 
 
 def stream_feed_quality(spark: SparkSession, root: str) -> DataFrame:
-    from ledgerline.streaming.feed_quality import run_quality_stream
-
     return run_quality_stream(spark, root)
 
 
@@ -265,18 +263,14 @@ def approx_heavy_customers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def filter_feed(spark: SparkSession, root: str) -> DataFrame:
-    from ledgerline.operators.requests import filter_feed as run_filter
-
     t = _tables(spark, root)
-    return run_filter(t.feed_requests, t.order_state)
+    return request_ops.filter_feed(t.feed_requests, t.order_state)
 
 
 def feed_page(spark: SparkSession, root: str) -> DataFrame:
     """One page per request over the orders the feed delivered (latest version of each)."""
-    from ledgerline.operators.requests import feed_page as run_page
-
     t = _tables(spark, root)
-    return run_page(t.feed_requests, _batch(t))
+    return request_ops.feed_page(t.feed_requests, _batch(t))
 
 
 def fetch_feed(spark: SparkSession, root: str) -> DataFrame:
@@ -365,17 +359,13 @@ def retry_receipts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def url_extension(spark: SparkSession, root: str) -> DataFrame:
-    from ledgerline.functions.receipts import url_extension as extension
-
     urls = pending_receipts(spark, root).select("document_url").distinct()
-    return urls.select("document_url", extension(F.col("document_url")).alias("extension"))
+    return urls.select("document_url", receipt_fns.url_extension(F.col("document_url")).alias("extension"))
 
 
 def receipt_path(spark: SparkSession, root: str) -> DataFrame:
-    from ledgerline.functions.receipts import receipt_path as path_of
-
     pending = pending_receipts(spark, root)
-    path = path_of(RECEIPT_BASE_DIR, F.col("customer_code"), F.col(ORDER_KEY), F.col("document_url"))
+    path = receipt_fns.receipt_path(RECEIPT_BASE_DIR, F.col("customer_code"), F.col(ORDER_KEY), F.col("document_url"))
     return pending.select(ORDER_KEY, path.alias("receipt_path"))
 
 
@@ -485,8 +475,6 @@ def ingest_and_collect_receipts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_receipts(spark: SparkSession, root: str) -> DataFrame:
-    from ledgerline.streaming.receipts import run_receipt_stream
-
     return run_receipt_stream(spark, root)
 
 
