@@ -7,8 +7,10 @@ one, never a mix. Writing a batch id that is already committed writes nothing;
 a batch that failed before its marker is simply written again (its folders are
 overwritten).
 
-This is the copy-on-write pattern for Parquet, which has no MERGE; with a table
-format that has transactions (Delta, Iceberg) the same jobs would MERGE instead.
+Large tables are not rewritten per batch: the order table and the customer
+summary keep a base plus per-batch deltas whose layout the marker records (see
+``plans.order_store`` and ``plans.customer_store``). With a table format that
+has transactions (Delta, Iceberg) the same jobs would MERGE instead.
 """
 
 from __future__ import annotations

@@ -32,6 +32,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Batch jobs need no web UI; turn it back on explicitly when wanted.
+    "spark.ui.enabled": "false",
     **FEED_SETTINGS,
 }
 
