@@ -89,7 +89,7 @@ def content_md5(content: Column) -> Column:
     return F.md5(content)
 
 
-def batch_time(now: dt.datetime | None = None) -> Column:
+def added_at(now: dt.datetime | None = None) -> Column:
     """The local wall-clock time of a batch, whole seconds, as TIMESTAMP_NTZ.
 
     Fixed once per batch on the driver so every row of the batch, and any

@@ -15,7 +15,7 @@ codes proves small at run time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.orders import amount_mean, completed_amount, completed_count, is_completed
@@ -40,17 +40,46 @@ GROUP BY customer_code
 """
 
 
-def customer_measures() -> list:
+def completed_orders() -> Column:
+    """Number of completed orders; 0 when there are none."""
+    return completed_count().cast("long").alias("completed_orders")
+
+
+def total_orders() -> Column:
+    """Number of orders of any status."""
+    return F.count(F.lit(1)).cast("long").alias("total_orders")
+
+
+def lastcompleted_order() -> Column:
+    """Latest updated_at among completed orders."""
+    return F.max(F.when(is_completed(), F.col("updated_at"))).alias("lastcompleted_order")
+
+
+def last_order() -> Column:
+    """Latest created_at among all orders."""
+    return F.max("created_at").alias("last_order")
+
+
+def minamount() -> Column:
+    """Smallest non-NULL amount of a completed order."""
+    return F.min(completed_amount()).cast(MONEY).alias("minamount")
+
+
+def maxamount() -> Column:
+    """Largest non-NULL amount of a completed order."""
+    return F.max(completed_amount()).cast(MONEY).alias("maxamount")
+
+
+def avgamount() -> Column:
+    """Mean of the non-NULL completed amounts; NULL amounts leave the divisor."""
+    return amount_mean(completed_amount()).alias("avgamount")
+
+
+def customer_measures() -> list[Column]:
     """The seven measures as aggregate expressions, in table order."""
-    amount = completed_amount()
     return [
-        completed_count().cast("long").alias("completed_orders"),
-        F.count(F.lit(1)).cast("long").alias("total_orders"),
-        F.max(F.when(is_completed(), F.col("updated_at"))).alias("lastcompleted_order"),
-        F.max("created_at").alias("last_order"),
-        F.min(amount).cast(MONEY).alias("minamount"),
-        F.max(amount).cast(MONEY).alias("maxamount"),
-        amount_mean(amount).alias("avgamount"),
+        completed_orders(), total_orders(), lastcompleted_order(), last_order(),
+        minamount(), maxamount(), avgamount(),
     ]
 
 

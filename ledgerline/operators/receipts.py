@@ -24,7 +24,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.receipts import batch_time, content_md5, is_unsafe_receipt, receipt_path
+from ledgerline.functions.receipts import added_at, content_md5, is_unsafe_receipt, receipt_path
 from ledgerline.schemas import LEDGER_COLUMNS, ORDER_KEY, WORK_COLUMNS
 
 OUTCOMES = ["ok", "http_error", "no_answer", "missing_url", "unsafe_path"]
@@ -147,12 +147,12 @@ def update_failures(failures: DataFrame, results: DataFrame) -> DataFrame:
     return clear_failures(add_failures(failures, results), results)
 
 
-def new_ledger_rows(results: DataFrame, added_at: dt.datetime | None = None, base_dir: str = DEFAULT_BASE_DIR) -> DataFrame:
-    """One ledger row per ``ok`` result, stamped with the batch time."""
+def new_ledger_rows(results: DataFrame, now: dt.datetime | None = None, base_dir: str = DEFAULT_BASE_DIR) -> DataFrame:
+    """One ledger row per ``ok`` result, stamped with the batch time ``now`` (whole seconds)."""
     ok = with_receipt_path(results.where(F.col("outcome") == "ok"), base_dir)
     return ok.select(
         ORDER_KEY, "transaction_id", "customer_code", "receipt_path",
-        batch_time(added_at).alias("added_at"), "md5_hash",
+        added_at(now).alias("added_at"), "md5_hash",
     )
 
 
