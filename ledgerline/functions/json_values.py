@@ -16,6 +16,9 @@ from ledgerline.schemas import MONEY
 # Feed timestamps are cut to this many characters before parsing.
 TIMESTAMP_CHARS = 19
 
+# JSON kind by the first three letters of a VARIANT's schema text.
+KIND_BY_PREFIX = {"OBJ": "object", "ARR": "array", "STR": "string", "BOO": "boolean", "VOI": "null"}
+
 
 def field(record: Column, path: str) -> Column:
     """The VARIANT at ``path`` (``$.a.b``); SQL NULL when it is missing."""
@@ -27,16 +30,12 @@ def json_kind(value: Column) -> Column:
 
     SQL NULL (a missing value) stays NULL.
     """
-    schema = F.schema_of_variant(value)
-    return (
-        F.when(value.isNull(), F.lit(None).cast("string"))
-        .when(schema.startswith("OBJECT"), F.lit("object"))
-        .when(schema.startswith("ARRAY"), F.lit("array"))
-        .when(schema == "STRING", F.lit("string"))
-        .when(schema == "BOOLEAN", F.lit("boolean"))
-        .when(schema == "VOID", F.lit("null"))
-        .otherwise(F.lit("number"))
-    )
+    # The type name starts the schema text (OBJECT<...>, ARRAY<...>, STRING,
+    # BOOLEAN, VOID); every other type read from JSON is numeric.
+    head = F.substring(F.schema_of_variant(value), 1, 3)
+    by_prefix = F.create_map(*[F.lit(x) for pair in KIND_BY_PREFIX.items() for x in pair])
+    kind = F.coalesce(by_prefix[head], F.lit("number"))
+    return F.when(value.isNotNull(), kind)
 
 
 def as_text(value: Column) -> Column:
