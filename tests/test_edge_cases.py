@@ -237,3 +237,24 @@ def test_empty_receipt_body_is_stored(spark, tmp_path):
     written = store.write(results).collect()
     assert written[0]["n_bytes"] == 0 and written[0]["md5_hash"] == "d41d8cd98f00b204e9800998ecf8427e"
     assert (tmp_path / "srv" / "receipts" / "C_receipts" / "1_receipt.pdf").read_bytes() == b""
+
+
+def test_all_or_nothing_loading_fails_on_a_rejected_element(spark):
+    import pytest
+
+    recs = [{"order_id": "1", "order_status": 1}, {"order_id": "2", "order_status": 1.5}]
+    with pytest.raises(Exception, match="rejected feed element: bad_status"):
+        feed_ops.reject_on_error(records(spark, recs)).collect()
+
+
+def test_zero_amount_can_be_kept(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerline.functions import json_values as J
+
+    df = spark.createDataFrame([('{"a": 0}',), ('{"a": "0"}',), ('{"a": 0.0}',)], "j string")
+    v = F.variant_get(F.parse_json("j"), "$.a", "variant")
+    keep, _ = J.parse_amount(v, zero_as_null=False)
+    drop, _ = J.parse_amount(v)
+    got = [(r["keep"], r["drop"]) for r in df.select(keep.alias("keep"), drop.alias("drop")).collect()]
+    assert got == [(Decimal("0.00"), None), (Decimal("0.00"), Decimal("0.00")), (Decimal("0.00"), None)]

@@ -109,3 +109,11 @@ def test_reject_reason_counts(spark, tables_dir):
         per[reason] = (n + 1, ids)
     expected = Counter((reason, n, len(ids)) for reason, (n, ids) in per.items())
     assert bag(jobs.reject_reason_counts(spark, tables_dir)) == expected
+
+
+def test_landing_round_trip(spark, sf01):
+    landed = bag(jobs.land_snapshots(spark, sf01))
+    rows = ref.rows(sf01, "feed_snapshots")
+    requests = {r["request_id"] for r in ref.rows(sf01, "feed_requests")}
+    expected = Counter((r["snapshot_id"], r["body"]) for r in rows if r["request_id"] in requests)
+    assert landed == expected
