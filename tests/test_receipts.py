@@ -153,3 +153,26 @@ def test_receipt_integrity_audit_matches_new_files(spark, sf01):
     assert statuses["match"] == n_new
     assert statuses["mismatch"] == 0
     assert os.path.isdir(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+
+
+def test_url_host(spark):
+    from ledgerline.functions.receipts import url_host
+
+    cases = {
+        "https://Receipts.Shop-1.TEST/r/1.pdf": "receipts.shop-1.test",
+        "http://user@h.test:8080/x": "h.test",
+        "https://h.test?q=1": "h.test",
+        "/relative/path.pdf": None,
+        "": None,
+        None: None,
+    }
+    df = spark.createDataFrame([(k,) for k in cases], "url string")
+    got = {r["url"]: r["host"] for r in df.select("url", url_host(F.col("url")).alias("host")).collect()}
+    assert got == cases
+
+
+def test_jdbc_slices_cover_every_bucket():
+    from ledgerline.sources.tables import hash_slice_predicates
+
+    preds = hash_slice_predicates("partner_order_id", 4)
+    assert preds == [f"MOD(CRC32(partner_order_id), 4) = {i}" for i in range(4)]
