@@ -258,3 +258,28 @@ def test_zero_amount_can_be_kept(spark):
     drop, _ = J.parse_amount(v)
     got = [(r["keep"], r["drop"]) for r in df.select(keep.alias("keep"), drop.alias("drop")).collect()]
     assert got == [(Decimal("0.00"), None), (Decimal("0.00"), Decimal("0.00")), (Decimal("0.00"), None)]
+
+
+def test_feed_page_cursor_order_and_filter(spark):
+    from ledgerline.operators.requests import feed_page
+
+    orders = _orders(spark, [
+        {"partner_order_id": str(k), "payment_method_id": "M1" if k % 2 else "M2"} for k in range(1, 11)
+    ])
+    requests = spark.createDataFrame(
+        [
+            (1, {}, {}, (0, 3, True)),
+            (2, {}, {}, (5, 2, False)),
+            (3, {"payment_method_id": "M1"}, {}, (0, 10, True)),
+            (4, {"payment_method_id": ""}, {}, (8, 2, True)),
+        ],
+        "request_id int, filter map<string,string>, sort map<string,boolean>, "
+        "limit struct<last_id:bigint,max_results:int,descending:boolean>",
+    )
+    pages = {}
+    for r in feed_page(requests, orders, salts=3).collect():
+        pages.setdefault(r["request_id"], []).append((r["rank"], r["partner_order_id"]))
+    assert sorted(pages[1]) == [(1, "10"), (2, "9"), (3, "8")]
+    assert sorted(pages[2]) == [(1, "6"), (2, "7")]
+    assert sorted(pages[3]) == [(1, "9"), (2, "7"), (3, "5"), (4, "3"), (5, "1")]
+    assert sorted(pages[4]) == [(1, "7"), (2, "6")]
