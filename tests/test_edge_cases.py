@@ -283,3 +283,25 @@ def test_feed_page_cursor_order_and_filter(spark):
     assert sorted(pages[2]) == [(1, "6"), (2, "7")]
     assert sorted(pages[3]) == [(1, "9"), (2, "7"), (3, "5"), (4, "3"), (5, "1")]
     assert sorted(pages[4]) == [(1, "7"), (2, "6")]
+
+
+def test_reconciliation_after_a_move_and_deletes_that_empty_a_customer(spark):
+    before = _orders(spark, [
+        {"partner_order_id": "1", "customer_code": "A", "status": 1, "payment_amount": Decimal("10.00")},
+        {"partner_order_id": "2", "customer_code": "A", "status": 0},
+        {"partner_order_id": "3", "customer_code": None, "status": 1},
+    ])
+    batch = _orders(spark, [{"partner_order_id": "1", "customer_code": "B", "status": 1,
+                             "payment_amount": Decimal("10.00")}])
+    after = order_ops.upsert_orders(before, batch)
+    stored = customer_ops.update_customers(customer_ops.customer_summary(before), after, batch)
+    fresh = customer_ops.customer_summary(after)
+    got = {r["customer_code"]: (r["kind"], r["stored_total"], r["fresh_total"])
+           for r in customer_ops.customer_reconciliation(stored, fresh).collect()}
+    assert got == {"A": ("stale", 2, 1), "B": ("missing", None, 1)}
+
+    deletes = spark.createDataFrame([("2",), ("2",), ("unknown",)], "partner_order_id string")
+    remaining = order_ops.delete_keys(after, deletes)
+    refreshed = customer_ops.delete_customers(fresh, after, remaining, deletes)
+    rows = {r["customer_code"]: (r["completed_orders"], r["total_orders"], r["minamount"]) for r in refreshed.collect()}
+    assert rows == {"A": (0, 0, None), "B": (1, 1, Decimal("10.00")), None: (1, 1, None)}
