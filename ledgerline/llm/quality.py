@@ -25,11 +25,11 @@ from ledgerline.llm.word_hashes import hash_words
 
 # Bounds of the samples that train the classifiers: whole texts, chosen by a hash
 # of the document id.
-LABELLED_SAMPLE = 8_000
-UNLABELLED_SAMPLE = 8_000
+LABELLED_SAMPLE = 4_000
+UNLABELLED_SAMPLE = 4_000
 ROUNDS = 5
 HANDED_OVER = 0.05  # share of the unlabelled sample that each view labels per round
-METADATA_FEATURES = 512
+METADATA_FEATURES = 128
 TEXT_FEATURES = 256 + 4
 KEPT_FROM = 0.5
 
