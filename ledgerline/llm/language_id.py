@@ -20,13 +20,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import read_documents, text_slices
+from ledgerline.llm.common import read_documents, stage, text_slices
 
-ORDER = 4  # bytes of the longest context
+ORDER = 3  # bytes of the longest context
 # Documents per language that train the model, about; contexts seen less often
 # than MIN_SEEN in them are left to shorter ones. Both bound the model's size.
-TRAINING_DOCUMENTS = 3_000
-MIN_SEEN = 40
+TRAINING_DOCUMENTS = 1_000
+MIN_SEEN = 80
 UNDETERMINED = "und"
 # A text is dropped as unidentified only when all languages are about as likely.
 LEAST_SCORE = 0.3
@@ -178,14 +178,17 @@ def train(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> ContextTr
         .where(F.pmod(F.xxhash64("doc_id"), F.col("available")) < documents)
         .select("lang", "text")
     )
-    runs = (
+    runs = stage(
         chosen.mapInPandas(_count_contexts, "lang string, size int, run long, seen long")
         .groupBy("lang", "size", "run")
         .agg(F.sum("seen").alias("seen"))
-        # Runs inside contexts too rare to matter in any language stay behind.
-        .where((F.col("size") == 0) | (F.col("seen") > 1))
+        .withColumn("context", F.shiftright("run", 8)),
+        "byte_contexts",
     )
-    counted = runs.toPandas()
+    # Contexts too rare for the trees stay behind; the driver sees only the model's size.
+    frequent = runs.groupBy("size", "context").agg(F.sum("seen").alias("total")).where(F.col("total") >= MIN_SEEN)
+    runs = runs.join(frequent.where("size > 0"), ["size", "context"], "left_semi").unionByName(runs.where("size = 0"))
+    counted = runs.drop("context").toPandas()
     if counted.empty:
         counted = pd.DataFrame({"lang": [UNDETERMINED], "size": [0], "run": [0], "seen": [1]})
     return grow_trees(counted)
