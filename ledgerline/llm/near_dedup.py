@@ -29,8 +29,9 @@ PLACES, BANDS = 128, 32
 # Share of equal places below which a similarity of 0.8 is out of the question
 # (about six standard deviations).
 HOPELESS = 0.6
-# Texts of one band that a task compares with as many others.
+# Texts of one band that a task compares with as many others, and how many at once.
 BLOCK = 4_096
+COMPARED = 64
 _RANK_BITS = np.uint64(56)
 
 
@@ -125,20 +126,39 @@ def _linked_batches(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator
         yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
-def _likely_pairs(members: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of unlinked members of a band whose signatures leave a link possible."""
+def _links_across(members: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Links between groups that one band holds: one for any two groups it can join.
+
+    Two texts are compared in the first band that they share. Texts outside the
+    largest group meet all others, the likeliest first, until their groups are joined.
+    """
     members = members.drop_duplicates("node")
     marks = np.frombuffer(b"".join(members["marks"]), np.uint8).reshape(len(members), PLACES)
-    node, component = members["node"].to_numpy(), members["component"].to_numpy()
-    # Everything outside the largest component meets everything else.
-    names, counts = np.unique(component, return_counts=True)
-    pairs = []
-    for at in np.flatnonzero(component != names[counts.argmax()]):
-        apart = np.flatnonzero(component != component[at])
-        near = apart[(marks[apart] == marks[at]).mean(axis=1) >= HOPELESS]
-        pairs.append(np.stack([np.full(len(near), node[at]), node[near]], axis=1))
-    found = np.concatenate([*pairs, np.zeros((0, 2), dtype=np.int64)])
-    return pd.DataFrame({"a": found.max(axis=1), "b": found.min(axis=1)}).drop_duplicates()
+    bands = marks.view(np.uint32)
+    own_band = int(np.argmax((bands == bands[0]).all(axis=0)))
+    sets = [np.frombuffer(own, np.uint64) for own in members["shingles"]]
+    sizes = np.fromiter(map(len, sets), dtype=np.int64, count=len(sets))
+    node = members["node"].to_numpy()
+    group = np.unique(members["component"], return_inverse=True)[1]
+    largest = np.bincount(group).argmax()
+    links = []
+    for at in np.flatnonzero(group != largest):
+        alike = (marks == marks[at]).mean(axis=1)
+        first_here = np.argmax(bands == bands[at], axis=1) == own_band
+        waiting = np.flatnonzero((group != group[at]) & first_here & (alike >= HOPELESS))
+        waiting = waiting[np.argsort(-alike[waiting], kind="stable")]
+        while len(waiting):
+            some, waiting = waiting[:COMPARED], waiting[COMPARED:]
+            shingles = np.concatenate([sets[other] for other in some])
+            place = np.minimum(np.searchsorted(sets[at], shingles), sizes[at] - 1)
+            starts = np.cumsum(sizes[some]) - sizes[some]
+            shared = np.add.reduceat((sets[at][place] == shingles).astype(np.int64), starts)
+            for other in some[100 * shared >= percent * (sizes[at] + sizes[some] - shared)]:
+                if group[other] != group[at]:
+                    links.append((max(node[at], node[other]), min(node[at], node[other])))
+                    group[group == group[other]] = group[at]
+            waiting = waiting[group[waiting] != group[at]]
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
 class NearDuplicates:
@@ -171,49 +191,59 @@ class NearDuplicates:
         shared = members.groupBy("band").agg(F.min("node").alias("hub"), F.count("*").alias("size")).where("size > 1")
         return stage(members.join(shared, "band"), "shared_bands")
 
+    def shingles_of(self, nodes: DataFrame) -> DataFrame:
+        """``node`` and its ``shingles``, worked out anew from one document that has them."""
+        asked = self.texts.join(nodes.distinct(), "node", "left_semi").select("doc_id", "node", "key", "other_key")
+        found = self.docs.where("text is not null").join(hint_small(stage(asked, "asked")), "doc_id")
+        sets = found.mapInArrow(partial(_set_batches, words=self.words), "node long, shingles binary")
+        return stage(sets, "shingles").dropDuplicates(["node"])
+
     def confirmed(self, pairs: DataFrame) -> DataFrame:
         """The pairs whose full shingle sets are similar enough."""
         pairs = stage(pairs.distinct(), "candidate_pairs")
-        nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-        asked = stage(self.texts.join(nodes, "node", "left_semi").select("doc_id", "node", "key", "other_key"), "asked")
-        found = self.docs.where("text is not null").join(hint_small(asked), "doc_id")
-        sets = stage(found.mapInArrow(partial(_set_batches, words=self.words), "node long, shingles binary"), "sets")
-        sets = sets.dropDuplicates(["node"])
+        sets = self.shingles_of(pairs.select(F.col("a").alias("node")).union(pairs.select("b")))
         compared = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a").join(
             sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b"
         )
         return stage(compared.mapInArrow(partial(_linked_batches, percent=self.percent), "b long, a long"), "linked")
 
-    def unsettled_pairs(self, shared: DataFrame, groups: DataFrame) -> DataFrame:
-        """Likely pairs within bands that hold texts of several groups.
+    def links_across(self, shared: DataFrame, groups: DataFrame) -> DataFrame:
+        """Links that join groups with each other, from bands that hold texts of several.
 
         Bands of two are settled by their hub. Larger ones are compared in blocks
-        of bounded size, each block with each other.
+        of bounded size, each block with each other; only joining links leave a task.
         """
-        members = shared.where("size > 2").join(groups, "node", "left").withColumn(
-            "component", F.coalesce("component", "node")
+        members = (
+            shared.where("size > 2")
+            .join(groups, "node", "left")
+            .select("band", "node", "size", F.coalesce("component", "node").alias("component"))
         )
         mixed = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        members = members.join(mixed.where("low < high").select("band"), "band").join(
-            self.texts.select("node", "marks"), "node"
+        members = stage(members.join(mixed.where("low < high").select("band"), "band"), "mixed_bands")
+        compared = members.join(self.texts.select("node", "marks"), "node").join(
+            self.shingles_of(members.select("node")), "node"
         )
         blocks = F.ceil(F.col("size") / BLOCK)
-        block = F.pmod(F.xxhash64("node"), blocks)
         dealt = (
-            members.withColumn("block", block)
+            compared.withColumn("block", F.pmod(F.xxhash64("node"), blocks))
             .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
             .withColumns({"low": F.least("block", "with"), "high": F.greatest("block", "with")})
         )
-        return dealt.select("band", "low", "high", "node", "component", "marks").groupBy("band", "low", "high").applyInPandas(
-            _likely_pairs, "a long, b long"
-        )
+        percent = self.percent
+
+        def compare(members: pd.DataFrame) -> pd.DataFrame:
+            return _links_across(members, percent)
+
+        columns = ["band", "low", "high", "node", "component", "marks", "shingles"]
+        links = dealt.select(columns).groupBy("band", "low", "high").applyInPandas(compare, "a long, b long")
+        return stage(links, "links_across")
 
     def groups(self) -> DataFrame:
         """``node`` and ``component``, the lowest node of its group, of every linked node."""
         shared = self.shared_bands()
         links = self.confirmed(shared.where("node > hub").select(F.col("node").alias("a"), F.col("hub").alias("b")))
         groups = components(links)
-        more = self.confirmed(self.unsettled_pairs(shared, groups))
+        more = self.links_across(shared, groups)
         return groups if more.isEmpty() else components(links.unionByName(more))
 
 
