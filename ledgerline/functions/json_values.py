@@ -67,7 +67,7 @@ def timestamp_from_text(text: Column) -> Column:
     real calendar date.
     """
     head = F.replace(F.substring(text, 1, TIMESTAMP_CHARS), F.lit("T"), F.lit(" "))
-    shaped = head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$")
+    shaped = head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z")
     return F.when(shaped, head.try_cast("timestamp_ntz"))
 
 
@@ -97,7 +97,6 @@ def parse_amount(value: Column, zero_as_null: bool = True, kind: Column | None =
     """
     kind = json_kind(value) if kind is None else kind
     text = as_text(value)
-    number = F.try_variant_get(value, "$", "decimal(38,10)")
     as_double = F.try_variant_get(value, "$", "double")
     zero_number = (kind == "number") & (as_double == 0)
     is_false = (kind == "boolean") & (text == "false")
@@ -105,9 +104,8 @@ def parse_amount(value: Column, zero_as_null: bool = True, kind: Column | None =
     blank = value.isNull() | (kind == "null") | is_false | empty_text
     if zero_as_null:
         blank = blank | zero_number
-    text_amount = F.trim(text).try_cast(MONEY)
-    number_amount = F.coalesce(number.try_cast(MONEY), F.try_variant_get(value, "$", "decimal(18,2)"))
-    amount = F.when(kind == "string", text_amount).when(kind == "number", number_amount)
+    # Numbers are rounded once, from their full text.
+    amount = F.when(kind.isin("string", "number"), F.trim(text).try_cast(MONEY))
     ok = blank | (((kind == "string") | (kind == "number")) & amount.isNotNull())
     return F.when(~blank, amount), ok
 
@@ -120,9 +118,8 @@ def parse_status(value: Column, kind: Column | None = None) -> tuple[Column, Col
     """
     kind = json_kind(value) if kind is None else kind
     text = as_text(value)
-    as_decimal = F.try_variant_get(value, "$", "decimal(38,10)")
-    integral = (kind == "number") & as_decimal.isNotNull() & (as_decimal == F.floor(as_decimal))
-    from_number = F.when(integral, as_decimal.try_cast("int"))
+    integral = (kind == "number") & text.rlike(r"^-?[0-9]+(\.0+)?\z")
+    from_number = F.when(integral, F.substring_index(text, ".", 1).try_cast("int"))
     from_text = F.when(kind == "string", text.try_cast("int"))
     status = F.coalesce(from_number, from_text)
     blank = value.isNull() | (kind == "null")

@@ -96,4 +96,5 @@ def added_at(now: dt.datetime | None = None) -> Column:
     retried task, records the same value.
     """
     moment = (now or dt.datetime.now()).replace(microsecond=0, tzinfo=None)
-    return F.lit(moment).cast("timestamp_ntz")
+    # As text: a Python time would be shifted between the machine's and the session's zone.
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")

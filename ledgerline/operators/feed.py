@@ -56,6 +56,10 @@ ORDER_FIELD_PATHS = {
 }
 
 
+# Put behind a body before parsing it, to see whether the body is one value.
+END_MARKER = "end of response"
+
+
 def distinct_snapshots(snapshots: DataFrame) -> DataFrame:
     """One row per snapshot_id.
 
@@ -68,9 +72,20 @@ def distinct_snapshots(snapshots: DataFrame) -> DataFrame:
     return snapshots.dropDuplicates()
 
 
-def _elements(body: Column) -> Column:
-    """The body as ARRAY<VARIANT>; NULL unless it parses completely as a JSON array."""
-    return F.try_parse_json(body).try_cast("array<variant>")
+def _closed(body: Column) -> Column:
+    """The body as first of two array elements, closed by a marker; see ``_elements``."""
+    closed = F.concat(F.lit("["), body, F.lit(f',"{END_MARKER}"]'))
+    return F.try_parse_json(closed).try_cast("array<variant>")
+
+
+def _elements(closed: Column) -> Column:
+    """The body as ARRAY<VARIANT>; NULL unless all of it is one JSON array.
+
+    JSON parsing stops after the first complete value and would pass over any text
+    behind it. Only when the body is a single value is the marker its one neighbour.
+    """
+    complete = (F.size(closed) == 2) & (F.try_variant_get(closed[1], "$", "string") == END_MARKER)
+    return F.when(complete, closed[0].try_cast("array<variant>"))
 
 
 def parse_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -80,7 +95,8 @@ def parse_snapshots(snapshots: DataFrame) -> DataFrame:
     (an empty one included); a NULL, cut-off or non-array body, or any other
     status, is not loadable. A bad response never fails the read.
     """
-    parsed = distinct_snapshots(snapshots).withColumn("elements", _elements(F.col("body")))
+    closed = distinct_snapshots(snapshots).withColumn("_closed", _closed(F.col("body")))
+    parsed = closed.withColumn("elements", _elements(F.col("_closed"))).drop("_closed")
     return parsed.withColumn(
         "loadable", F.coalesce((F.col("http_status") == HTTP_OK) & F.col("elements").isNotNull(), F.lit(False))
     )

@@ -9,7 +9,8 @@ document_url)``. A download cycle gives each work row one outcome:
 - ``missing_url``: the order has no (or an empty) document_url;
 - ``ok``: the host answered 200, with the body in ``content``;
 - ``http_error``: the host answered another status;
-- ``no_answer``: no answer at all (timeout, reset, nothing captured).
+- ``no_answer``: no answer at all (timeout, reset, nothing captured);
+- ``write_error``: the answer came but could not be stored as a file.
 
 Downloads go through a transport. ``CapturedAnswers`` replays recorded host
 answers per ``(document_url, attempt)`` with a join, so a whole cycle is one
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.receipts import added_at, content_md5, is_unsafe_receipt, receipt_path
 from ledgerline.schemas import LEDGER_COLUMNS, ORDER_KEY, WORK_COLUMNS
 
-OUTCOMES = ["ok", "http_error", "no_answer", "missing_url", "unsafe_path"]
+OUTCOMES = ["ok", "http_error", "no_answer", "missing_url", "unsafe_path", "write_error"]
 TRANSITIONS = ["first_failure", "repeat_failure", "recovered", "ok"]
 DEFAULT_BASE_DIR = "/srv/receipts"
 

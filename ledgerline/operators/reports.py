@@ -110,10 +110,12 @@ def approx_completed_amount_quantiles(orders: DataFrame, accuracy: int = 10000)
 def customer_code_variants(orders: DataFrame) -> DataFrame:
     """Codes that differ only in case or surrounding white space.
 
-    norm is the code trimmed of Unicode white space and lower-cased; one row per
-    norm with two or more distinct exact codes.
+    norm is the code trimmed of Unicode white space and lower-cased character by
+    character, so that no letter depends on its neighbours; one row per norm with
+    two or more distinct exact codes.
     """
-    norm = F.lower(F.regexp_replace("customer_code", r"(?U)^\s+|\s+$", ""))
+    trimmed = F.translate(F.regexp_replace("customer_code", r"(?U)^\s+|\s+$", ""), "\u0130", "i")
+    norm = F.array_join(F.transform(F.split(trimmed, ""), F.lower), "")
     return (
         orders.where(F.col("customer_code").isNotNull())
         .groupBy(norm.alias("norm"))
@@ -268,8 +270,8 @@ def late_snapshots(snapshots: DataFrame) -> DataFrame:
     ).dropDuplicates()
     with_prev = max_before(distinct, "snapshot_id", "fetched_at", "latest_before")
     late = with_prev.where(F.col("fetched_at") < F.col("latest_before"))
-    lag = F.unix_micros(F.col("latest_before").cast("timestamp")) - F.unix_micros(F.col("fetched_at").cast("timestamp"))
-    return late.select("snapshot_id", "fetched_at", F.floor(lag / 1_000_000).cast("long").alias("lag_seconds"))
+    lag = F.expr("cast(cast(latest_before - fetched_at as interval second) as bigint)")
+    return late.select("snapshot_id", "fetched_at", lag.alias("lag_seconds"))
 
 
 def replayed_snapshots(snapshots: DataFrame) -> DataFrame:

@@ -126,7 +126,7 @@ class HttpFeedTransport:
                     except Exception as exc:
                         error = f"{type(exc).__name__}: {exc}"
                     fetched = dt.datetime.now().replace(microsecond=0)
-                    rows.append((int(batch_id) * 1000 + int(request_id), int(request_id), fetched, status, body, error))
+                    rows.append(((int(batch_id) << 32) + int(request_id), int(request_id), fetched, status, body, error))
                 yield pd.DataFrame(rows, columns=columns)
 
         return requests_df.repartition(self.partitions).mapInPandas(post_all, RESPONSE_SCHEMA)

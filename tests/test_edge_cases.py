@@ -177,7 +177,7 @@ def test_feed_refreshes_token_once(spark):
     rows = fetch_feed(requests, transport, batch_id=7).collect()
     assert len(rows) == 1
     assert rows[0]["http_status"] == 200 and rows[0]["body"] == '[{"order_id": "9"}]'
-    assert rows[0]["snapshot_id"] == 7001
+    assert rows[0]["snapshot_id"] == (7 << 32) + 1
 
 
 class FlakySession:
@@ -305,3 +305,94 @@ def test_reconciliation_after_a_move_and_deletes_that_empty_a_customer(spark):
     refreshed = customer_ops.delete_customers(fresh, after, remaining, deletes)
     rows = {r["customer_code"]: (r["completed_orders"], r["total_orders"], r["minamount"]) for r in refreshed.collect()}
     assert rows == {"A": (0, 0, None), "B": (1, 1, Decimal("10.00")), None: (1, 1, None)}
+
+
+def _responses(spark, *bodies):
+    return spark.createDataFrame(
+        [(i, 1, None, 200, body) for i, body in enumerate(bodies)],
+        "snapshot_id long, request_id int, fetched_at timestamp_ntz, http_status int, body string",
+    )
+
+
+def test_only_complete_arrays_are_loaded(spark):
+    from ledgerline.operators import feed
+
+    bad = ['[{"order_id":1}] x', '[{"order_id":5}][{"order_id":6}]', "[1],[2]", "[1]] junk", "[1", '{"a":1}', None]
+    loadable = feed.read_snapshots(_responses(spark, *bad, "[]", '[{"order_id":5}]')).orderBy("snapshot_id")
+    assert [r["loadable"] for r in loadable.collect()] == [False] * len(bad) + [True, True]
+    rejected = feed.feed_records(_responses(spark, *bad)).collect()
+    assert {r["reason"] for r in rejected} == {"bad_body"} and len(rejected) == len(bad)
+
+
+def test_values_are_read_from_their_full_text(spark):
+    from decimal import Decimal
+
+    from ledgerline.operators import feed
+
+    body = (
+        '[{"order_id":"a","order_status":1.00000000001},{"order_id":"b","created_at":"2024-03-05\\n"},'
+        '{"order_id":"c","payment_amount":0.00499999999995,"order_status":1.0}]'
+    )
+    records = feed.feed_records(_responses(spark, body))
+    reasons = {r["pos"]: r["reason"] for r in records.collect()}
+    assert reasons == {0: "bad_status", 1: "bad_timestamp", 2: None}
+    (row,) = feed.flatten_orders(records).collect()
+    assert (row["payment_amount"], row["status"]) == (Decimal("0.00"), 1)
+
+
+def test_wall_clock_values_do_not_depend_on_the_session_zone(spark):
+    import datetime as dt
+
+    from ledgerline.functions.receipts import added_at
+    from ledgerline.operators.reports import late_snapshots
+
+    times = [dt.datetime(2024, 3, 10, 4), dt.datetime(2024, 3, 10, 1)]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        landed = spark.createDataFrame([(i, str(t)) for i, t in enumerate(times)], "snapshot_id long, t string")
+        landed = landed.selectExpr("snapshot_id", "cast(t as timestamp_ntz) fetched_at")
+        assert [r["lag_seconds"] for r in late_snapshots(landed).collect()] == [10800]
+        stamped = spark.range(1).select(added_at(times[0]).cast("string").alias("t"))
+        assert stamped.first()["t"] == "2024-03-10 04:00:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_code_variants_map_each_character_alone(spark):
+    from ledgerline.operators.reports import customer_code_variants
+
+    codes = spark.createDataFrame([("ΟΔΟΣ",), ("οδοσ",), ("İx",), ("ix",), ("A",)], "customer_code string")
+    assert {r["norm"] for r in customer_code_variants(codes).collect()} == {"οδοσ", "ix"}
+
+
+class SteadySession:
+    """Answers every made-up receipt request."""
+
+    def get(self, url, **kwargs):
+        return FakeResponse(200, b"abc")
+
+
+def test_settling_survives_an_unwritable_name_and_takes_up_new_orders(spark, tmp_path):
+    from ledgerline.sources.receipt_files import ReceiptStore
+
+    order = {"transaction_id": "T", "customer_code": "C", "document_url": "https://h.test/r.pdf"}
+    rows = [order | {"partner_order_id": "1"}, order | {"partner_order_id": "9" * 300}]
+    ledger = spark.createDataFrame([], "partner_order_id string, transaction_id string, customer_code string, "
+                                       "receipt_path string, added_at timestamp_ntz, md5_hash string")
+    failures = spark.createDataFrame([], "partner_order_id string")
+    state = VersionedState(spark, str(tmp_path / "state"))
+    store = ReceiptStore("/receipts", root=str(tmp_path))
+
+    def settled(orders, cycles):
+        transport = HttpReceiptTransport(partitions=1, session_factory=SteadySession)
+        out = receipt_plan.settle(
+            spark, _orders(spark, orders), ledger, failures, transport, state, store, max_cycles=cycles
+        )
+        return {r["partner_order_id"][:3]: r["final_state"] for r in out.collect()}
+
+    assert settled(rows, 1) == {"1": "stored", "999": "failing"}
+    assert [r["partner_order_id"][:3] for r in state.read("failures", 1).collect()] == ["999"]
+    rows.append(order | {"partner_order_id": "2"})
+    assert settled(rows, 2) == {"1": "stored", "2": "stored", "999": "failing"}
+    assert {r["path"] for r in store.scan(spark).collect()} == {"C_receipts/1_receipt.pdf", "C_receipts/2_receipt.pdf"}
