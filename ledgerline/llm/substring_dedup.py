@@ -14,6 +14,7 @@ from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
@@ -30,6 +31,7 @@ SHORTEST = 7
 # count on the last level, but never holds one back.
 FILTER_BITS = 1 << 27
 PROBES = 2
+CHUNK_SHIFT = 13  # the filter is put together in parts of 2^13 64-bit words
 # Documents with passages to remove whose spans are sent to every executor.
 BROADCAST_DOCUMENTS = 300_000
 
@@ -92,15 +94,27 @@ def _window_batches(batches: Iterable[pa.RecordBatch], length: int, passage: int
 def _repeated_bits(windows: DataFrame) -> np.ndarray | None:
     """A filter of the windows that several documents have, or None if there are none."""
     repeated = windows.groupBy("window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    repeated = repeated.where("low < high").select("window")
     words = (
-        repeated.mapInArrow(_bit_batches, "word int, bits long").groupBy("word").agg(F.bit_or("bits").alias("bits"))
-    ).toPandas()
-    if words.empty:
-        return None
-    bits = np.zeros(FILTER_BITS // 64, dtype=np.int64)
-    bits[words["word"]] = words["bits"]
-    return bits.view(np.uint64)
+        repeated.where("low < high")
+        .select("window")
+        .mapInArrow(_bit_batches, "word int, bits long")
+        .groupBy("word")
+        .agg(F.bit_or("bits").alias("bits"))
+    )
+    chunks = words.groupBy(F.shiftright("word", CHUNK_SHIFT).alias("chunk")).applyInPandas(
+        _joined_bits, "chunk int, bits binary"
+    )
+    bits, found = np.zeros((FILTER_BITS // 64 >> CHUNK_SHIFT, 1 << CHUNK_SHIFT), dtype=np.uint64), False
+    for row in chunks.toLocalIterator():
+        bits[row.chunk], found = np.frombuffer(row.bits, dtype=np.uint64), True
+    return bits.reshape(-1) if found else None
+
+
+def _joined_bits(words: pd.DataFrame) -> pd.DataFrame:
+    """One part of the filter, small enough for the driver to take up part by part."""
+    bits = np.zeros(1 << CHUNK_SHIFT, dtype=np.int64)
+    bits[words["word"] % (1 << CHUNK_SHIFT)] = words["bits"]
+    return pd.DataFrame({"chunk": [words["word"].iloc[0] >> CHUNK_SHIFT], "bits": [bits.tobytes()]})
 
 
 def _bit_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
