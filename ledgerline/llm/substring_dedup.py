@@ -32,7 +32,7 @@ SHORTEST = 7
 FILTER_BITS = 1 << 27
 PROBES = 2
 CHUNK_SHIFT = 13  # the filter is put together in parts of 2^13 64-bit words
-# Documents with passages to remove whose spans are sent to every executor.
+# Documents with passages to remove whose spans, a few numbers each, are sent to every executor.
 BROADCAST_DOCUMENTS = 300_000
 
 
@@ -130,13 +130,11 @@ def _kept_batches(batches: Iterable[pa.RecordBatch], passage: int) -> Iterator[p
     for batch in batches:
         for start, stop in text_slices(batch.column("text")):
             words = hash_words(batch.column("text")[start:stop])
-            spans = batch.column("starts")[start:stop]
-            spans = pa.array(spans.to_pylist(), pa.list_(pa.int64())) if spans.offset else spans
-            owner = pc.list_parent_indices(spans).to_numpy()
-            first = pc.list_flatten(spans).to_numpy() + words.borders[owner]
             edges = np.zeros(len(words.hashes) + 1, dtype=np.int64)
-            np.add.at(edges, first, 1)
-            np.add.at(edges, first + passage, -1)
+            for name, words_on, step in (("firsts", 0, 1), ("lasts", passage, -1)):
+                places = batch.column(name)[start:stop]
+                text = np.repeat(words.borders[:-1], pc.list_value_length(places).to_numpy())
+                np.add.at(edges, text + pc.list_flatten(places).to_numpy() + words_on, step)
             kept = np.cumsum(edges)[:-1] == 0
             kept_before = np.concatenate([[0], np.cumsum(kept)])[words.borders]
             n_words, n_kept = np.diff(words.borders), np.diff(kept_before)
@@ -196,9 +194,18 @@ def drop_repeated_passages(docs: DataFrame, passage: int = PASSAGE_WORDS) -> Dat
     spans = later.groupBy(F.col("doc_id").alias("id"), F.shiftright("place", 32).alias("id_code")).agg(
         F.collect_list(F.col("place").bitwiseAND(2**31 - 1)).alias("starts")
     )
-    spans = hint_small(stage(spans, "repeated_passages"), BROADCAST_DOCUMENTS)
-    marked = rows.join(spans, (F.col("doc_id") == F.col("id")) & (F.col("code") == F.col("id_code")), "left")
-    return marked.select("doc_id", "text", F.coalesce("starts", F.array().cast("array<long>")).alias("starts")).mapInArrow(
+    # Overlapping passages follow each other word by word: only the ends of such runs are kept.
+    runs = spans.select("id", "id_code", F.array_sort("starts").alias("starts")).select(
+        "id",
+        "id_code",
+        F.filter("starts", lambda at, i: F.coalesce(F.get("starts", i - 1) < at - 1, F.lit(True))).alias("firsts"),
+        F.filter("starts", lambda at, i: F.coalesce(F.get("starts", i + 1) > at + 1, F.lit(True))).alias("lasts"),
+    )
+    runs = hint_small(stage(runs, "repeated_passages"), BROADCAST_DOCUMENTS)
+    marked = rows.join(runs, (F.col("doc_id") == F.col("id")) & (F.col("code") == F.col("id_code")), "left")
+    none = F.array().cast("array<long>")
+    marked = marked.select("doc_id", "text", *(F.coalesce(name, none).alias(name) for name in ("firsts", "lasts")))
+    return marked.mapInArrow(
         partial(_kept_batches, passage=passage), f"doc_id {doc_id}, text string, n_words long, n_removed long"
     )
 
