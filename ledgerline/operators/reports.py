@@ -127,6 +127,28 @@ def customer_code_variants(orders: DataFrame) -> DataFrame:
     )
 
 
+def receipt_age_report(orders: DataFrame, ledger: DataFrame, now: str) -> DataFrame:
+    """Age of the orders without a ledger row, per customer, as of ``now`` (wall clock).
+
+    Days are 24 hours; an order created after ``now`` counts as under a day old.
+    """
+    pending = orders.join(ledger.select(ORDER_KEY), ORDER_KEY, "left_anti")
+    created = F.col("created_at").cast("timestamp_ntz")
+    days_ago = {days: F.expr(f"timestamp_ntz'{now}' - interval '{days}' day") for days in (1, 7, 30)}
+    buckets = {
+        "under_1_day": created > days_ago[1],
+        "days_1_to_7": (created <= days_ago[1]) & (created > days_ago[7]),
+        "days_7_to_30": (created <= days_ago[7]) & (created > days_ago[30]),
+        "days_30_up": created <= days_ago[30],
+        "age_unknown": created.isNull(),
+    }
+    return pending.groupBy("customer_code").agg(
+        F.count(F.lit(1)).alias("n_pending"),
+        *(F.count_if(within).alias(name) for name, within in buckets.items()),
+        F.min(created).alias("oldest_created_at"),
+    )
+
+
 def unsafe_receipt_paths(orders: DataFrame) -> DataFrame:
     """Orders whose customer code or key would escape the receipt folder."""
     bad_customer = is_unsafe_name(F.col("customer_code"))

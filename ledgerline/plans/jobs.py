@@ -478,6 +478,12 @@ def stream_receipts(spark: SparkSession, root: str) -> DataFrame:
     return run_receipt_stream(spark, root)
 
 
+def receipt_age_report(spark: SparkSession, root: str, now: str = "2024-05-15 00:00:00") -> DataFrame:
+    """How long each customer's pending receipts have waited."""
+    t = _tables(spark, root)
+    return reports.receipt_age_report(t.order_state, t.receipt_ledger, now)
+
+
 def pending_receipts_by_customer(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     pending = receipt_ops.pending_receipts(t.order_state, t.receipt_ledger)

@@ -396,3 +396,18 @@ def test_settling_survives_an_unwritable_name_and_takes_up_new_orders(spark, tmp
     rows.append(order | {"partner_order_id": "2"})
     assert settled(rows, 2) == {"1": "stored", "2": "stored", "999": "failing"}
     assert {r["path"] for r in store.scan(spark).collect()} == {"C_receipts/1_receipt.pdf", "C_receipts/2_receipt.pdf"}
+
+
+def test_receipt_ages_fall_in_one_bucket_each(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerline.operators.reports import receipt_age_report
+
+    created = ["2024-05-16 00:00:00", "2024-05-14 00:00:00", "2024-05-14 00:00:01", "2024-05-08 00:00:00",
+               "2024-04-15 00:00:01", "2024-04-15 00:00:00", None, "2020-01-01 00:00:00"]
+    orders = spark.createDataFrame([(str(i), None, t) for i, t in enumerate(created)],
+                                   "partner_order_id string, customer_code string, created_at string")
+    orders = orders.withColumn("created_at", F.col("created_at").cast("timestamp_ntz"))
+    ledger = spark.createDataFrame([("7",)], "partner_order_id string")
+    (row,) = receipt_age_report(orders, ledger, "2024-05-15 00:00:00").collect()
+    assert tuple(row)[1:7] == (7, 2, 1, 2, 1, 1) and str(row["oldest_created_at"]) == "2024-04-15 00:00:00"
