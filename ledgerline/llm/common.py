@@ -17,7 +17,7 @@ from ledgerline.session import new_run_folder
 BROADCAST_ROWS = 1_000_000
 
 # Tasks work on slices of a batch of about this much text at a time.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 from ledgerline.llm.common import hint_small, read_documents, stage
 from ledgerline.session import new_run_folder
 
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Every partition has a store with buffers outside the JVM heap. A table is
+    # streamed in few, large batches, so no store stays open after its task.
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
+}
 # Text that one micro-batch takes up; what it adds to the state is then safe.
 BATCH_BYTES = 64 << 30
 
@@ -72,7 +79,8 @@ class LandedDocuments:
     def by_digest(self) -> DataFrame:
         """``digest``, ``group_size``, ``keep_id`` and ``keep_row`` after streaming in all rows."""
         session = self.spark.newSession()
-        session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+        for setting, value in STATE_SETTINGS.items():
+            session.conf.set(setting, value)
         session.conf.set("spark.sql.shuffle.partitions", self.spark.conf.get("spark.sql.shuffle.partitions"))
         reader = session.readStream.schema(self.schema).option("maxBytesPerTrigger", BATCH_BYTES)
         arrivals = self._shaped(reader.parquet(f"{self.folder}/landed")).drop("doc")

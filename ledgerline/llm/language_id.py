@@ -31,6 +31,7 @@ UNDETERMINED = "und"
 # A text is dropped as unidentified only when all languages are about as likely.
 LEAST_SCORE = 0.3
 LETTER = r"\p{L}"
+SCORED_BYTES = 256 << 10  # text scored at a time; every byte has a cost in every language
 FILL = b"\n"  # stands before a text's first byte
 
 
@@ -135,7 +136,7 @@ def predict(texts: pa.Array, trees: ContextTrees) -> tuple[np.ndarray, np.ndarra
     texts = texts.fill_null("")
     lettered = pc.match_substring_regex(texts, LETTER).to_numpy(zero_copy_only=False)
     best, scores = np.zeros(len(texts), dtype=np.int64), np.zeros(len(texts))
-    for start, stop in text_slices(texts, 1 << 20):
+    for start, stop in text_slices(texts, SCORED_BYTES):
         nats = code_lengths(_byte_strings(texts[start:stop]), trees)
         best[start:stop] = nats.argmin(axis=1)
         behind = nats - nats.min(axis=1, keepdims=True)
