@@ -25,11 +25,12 @@ from ledgerline.operators import orders as order_ops
 from ledgerline.plans import customer_store
 from ledgerline.plans.customer_store import CustomerStore
 from ledgerline.plans.order_store import ARRIVAL_COLUMNS, LAYOUT, OrderStore, with_arrival
-from ledgerline.plans.state import VersionedState
+from ledgerline.plans.state import VersionedState, file_system
 from ledgerline.schemas import ORDER_COLUMNS, ORDER_KEY
-from ledgerline.session import apply_feed_settings
+from ledgerline.session import apply_feed_settings, new_run_folder
+
+STREAM_BATCH = "stream_batch"
 
-STAGED = "_staged_records"
 
 def newer_than_stored(latest: DataFrame, stored: DataFrame) -> DataFrame:
     """Keep the batch rows that arrived after the stored version of their key.
@@ -79,20 +80,57 @@ class IngestResult:
         return self.state.read("quarantine", self.batch_id)
 
 
-def stage_records(snapshots: DataFrame, state: VersionedState, batch_id: int, on_error: str = "reject") -> DataFrame:
-    """Parse and classify the batch once, write it beside the state, and read it back.
+class Scratch:
+    """Intermediate tables of one load, in a new folder that is deleted at its end.
 
-    Every later step reads the staged table, so the bodies are parsed once and
-    a lost executor recomputes from the stage rather than from the raw feed.
+    Later steps read the stored tables, so the bodies are parsed once and a lost
+    executor recomputes from them rather than from the raw feed.
     """
-    records = feed_ops.feed_records(snapshots)
-    if on_error == "fail":
-        records = feed_ops.reject_on_error(records)
-    elif on_error != "reject":
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.folder = new_run_folder(spark, "load")
+
+    def keep(self, df: DataFrame, name: str) -> DataFrame:
+        path = f"{self.folder}/{name}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *failure) -> None:
+        filesystem, folder = file_system(self.folder)
+        filesystem.delete_dir(folder)
+
+
+def classified_records(snapshots: DataFrame, on_error: str = "reject") -> DataFrame:
+    """Every element of the batch with its class; ``on_error="fail"`` accepts no rejected one."""
+    if on_error not in ("reject", "fail"):
         raise ValueError("on_error must be 'reject' or 'fail'")
-    path = state.table_dir(STAGED, batch_id)
-    records.write.mode("overwrite").parquet(path)
-    return state.spark.read.parquet(path)
+    records = feed_ops.feed_records(snapshots)
+    return feed_ops.reject_on_error(records) if on_error == "fail" else records
+
+
+def version_before(state: VersionedState, batch_id: int) -> int:
+    """The newest committed version, on which batch ``batch_id`` builds."""
+    previous = state.latest()
+    if previous is None or previous >= batch_id:
+        raise ValueError(f"batch {batch_id} must follow the newest committed batch {previous}")
+    return previous
+
+
+def last_stream_batch(state: VersionedState, version: int) -> int:
+    """The last micro-batch of the order stream that ``version`` contains, -1 for none."""
+    return state.marker(version).get(STREAM_BATCH, version - 1)
+
+
+def _no_records(spark: SparkSession) -> dict[str, DataFrame]:
+    """Counts and quarantine of a version that loads no feed."""
+    return {
+        "quarantine": spark.createDataFrame([], "snapshot_id long, pos int, reason string"),
+        "counts": spark.createDataFrame([(0, 0)], "added long, updated long"),
+    }
 
 
 def ingest_feed(
@@ -102,54 +140,56 @@ def ingest_feed(
     batch_id: int,
     on_error: str = "reject",
     compact_every: int = 16,
+    stream_batch: int | None = None,
 ) -> IngestResult:
     """Load ``snapshots`` on top of the newest committed version as batch ``batch_id``.
 
     Commits the batch's order delta, the recomputed rows of the customers it
     touched (see ``plans.customer_store``), ``quarantine`` (snapshot_id, pos,
     reason) and ``counts`` (added, updated, as the loader reports them). A batch id that is already committed is left
-    alone, so re-running a batch changes nothing.
+    alone, so re-running a batch changes nothing. ``stream_batch`` is the number
+    of the micro-batch when a stream loads it.
     """
     apply_feed_settings(spark)
     if state.is_committed(batch_id):
         return IngestResult(batch_id, False, state)
-    previous = state.latest()
-    if previous is None or previous >= batch_id:
-        raise ValueError(f"batch {batch_id} must follow the newest committed batch {previous}")
+    previous = version_before(state, batch_id)
     store = OrderStore(spark, state, compact_every)
     layout = store.layout(previous)
     customer_table = CustomerStore(spark, state)
     customer_layout = customer_table.layout(previous)
 
-    records = stage_records(snapshots, state, batch_id, on_error)
-    valid = feed_ops.flatten_orders(records)
-    latest = order_ops.latest_per_order(valid)
-
-    stored_dir = state.table_dir("_stored_versions", batch_id)
-    store.current_for_keys(latest, layout).write.mode("overwrite").parquet(stored_dir)
-    stored = spark.read.parquet(stored_dir)
-
-    delta_dir = state.table_dir("orders_delta", batch_id)
-    newer_than_stored(latest, stored).write.mode("overwrite").parquet(delta_dir)
-    delta = spark.read.parquet(delta_dir)
-    new_layout = store.add_delta(layout, delta_dir)
-
-    changes = order_ops.diff_orders(stored.select(*ORDER_COLUMNS), delta.select(*ORDER_COLUMNS))
-    codes = customer_ops.moved_codes(changes)
-    touched_orders = store.current_for_codes(codes, new_layout).select(*ORDER_COLUMNS)
-    recomputed = customer_ops.recompute_customers(touched_orders, codes, keep_empty=True)
-    new_customer_layout = customer_table.write_delta(customer_layout, recomputed, batch_id)
-    counts = order_ops.load_counts(stored, valid)
-    quarantine = feed_ops.split_invalid(records)
-
-    compacted = store.compact_if_due(new_layout, batch_id)
-    if compacted is not new_layout:
-        new_customer_layout = customer_table.compact(new_customer_layout, batch_id)
-    state.commit(
-        batch_id,
-        {"quarantine": quarantine, "counts": counts},
-        info={LAYOUT: compacted, customer_store.LAYOUT: new_customer_layout},
-    )
+    with Scratch(spark) as scratch:
+        records = scratch.keep(classified_records(snapshots, on_error), "records")
+        valid = feed_ops.flatten_orders(records)
+        latest = scratch.keep(order_ops.latest_per_order(valid), "latest")
+        stored = scratch.keep(store.current_for_keys(latest, layout), "stored")
+
+        delta_dir = state.table_dir("orders_delta", batch_id)
+        newer_than_stored(latest, stored).write.mode("overwrite").parquet(delta_dir)
+        delta = spark.read.parquet(delta_dir)
+        new_layout = store.add_delta(layout, delta_dir)
+
+        changes = order_ops.diff_orders(stored.select(*ORDER_COLUMNS), delta.select(*ORDER_COLUMNS))
+        codes = scratch.keep(customer_ops.moved_codes(changes), "codes")
+        touched_orders = store.current_for_codes(codes, new_layout).select(*ORDER_COLUMNS)
+        recomputed = customer_ops.recompute_customers(touched_orders, codes, keep_empty=True)
+        new_customer_layout = customer_table.write_delta(customer_layout, recomputed, batch_id)
+        counts = order_ops.load_counts(stored, valid)
+        quarantine = feed_ops.split_invalid(records)
+
+        compacted = store.compact_if_due(new_layout, batch_id)
+        if compacted is not new_layout:
+            new_customer_layout = customer_table.compact(new_customer_layout, batch_id)
+        state.commit(
+            batch_id,
+            {"quarantine": quarantine, "counts": counts},
+            info={
+                LAYOUT: compacted,
+                customer_store.LAYOUT: new_customer_layout,
+                STREAM_BATCH: last_stream_batch(state, previous) if stream_batch is None else stream_batch,
+            },
+        )
     return IngestResult(batch_id, True, state)
 
 
@@ -172,11 +212,39 @@ def bootstrap(
             layout = store.base_layout(path)
         base = store.current(layout).select(*ORDER_COLUMNS)
         customer_layout = CustomerStore(spark, state).write_base(customer_ops.customer_summary(base), batch_id)
-        empty_counts = spark.createDataFrame([(0, 0)], "added long, updated long")
-        empty_quarantine = spark.createDataFrame([], "snapshot_id long, pos int, reason string")
         state.commit(
             batch_id,
-            {"quarantine": empty_quarantine, "counts": empty_counts},
-            info={LAYOUT: layout, customer_store.LAYOUT: customer_layout},
+            _no_records(spark),
+            info={LAYOUT: layout, customer_store.LAYOUT: customer_layout, STREAM_BATCH: -1},
         )
     return IngestResult(batch_id, True, state)
+
+
+def delete_orders(spark: SparkSession, state: VersionedState, deletes: DataFrame, batch_id: int) -> IngestResult:
+    """Commit the order table without the keys in ``deletes``, and its customers, as batch ``batch_id``.
+
+    Unknown and repeated keys do nothing; a customer left without orders keeps a
+    zero row. Loads and streams go on from the new version. A deleted order comes
+    back when the feed delivers it again.
+    """
+    if state.is_committed(batch_id):
+        return IngestResult(batch_id, False, state)
+    previous = version_before(state, batch_id)
+    store, customer_table = OrderStore(spark, state), CustomerStore(spark, state)
+    orders = store.current(store.layout(previous))
+    path = state.table_dir("orders_base", batch_id)
+    order_ops.delete_keys(orders, deletes).write.mode("overwrite").parquet(path)
+    layout = store.base_layout(path)
+    customers = customer_ops.delete_customers(
+        customer_table.current(customer_table.layout(previous)), orders, store.current(layout), deletes
+    )
+    state.commit(
+        batch_id,
+        _no_records(spark),
+        info={
+            LAYOUT: layout,
+            customer_store.LAYOUT: customer_table.write_base(customers, batch_id),
+            STREAM_BATCH: last_stream_batch(state, previous),
+        },
+    )
+    return IngestResult(batch_id, True, state)

@@ -100,15 +100,9 @@ def customer_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 def delete_orders(spark: SparkSession, root: str) -> DataFrame:
     """Remove deleted orders, refresh their customers, commit both; return the customers."""
     t = _tables(spark, root)
-    orders = t.order_state
-    deletes = t.order_deletes.select(ORDER_KEY).distinct()
     state = VersionedState(spark, new_run_folder(spark, "delete_orders"))
-    remaining_dir = state.table_dir("orders", 1)
-    order_ops.delete_keys(orders, deletes).write.mode("overwrite").parquet(remaining_dir)
-    remaining = spark.read.parquet(remaining_dir)
-    refreshed = customer_ops.delete_customers(customer_ops.customer_summary(orders), orders, remaining, deletes)
-    state.commit(1, {"customers": refreshed}, info={"orders": remaining_dir})
-    return state.read("customers", 1)
+    ingest_plan.bootstrap(spark, state, orders_path=table_path(root, "order_state"))
+    return ingest_plan.delete_orders(spark, state, t.order_deletes, batch_id=1).customers()
 
 
 def maintain_customers(spark: SparkSession, root: str) -> DataFrame:
@@ -285,7 +279,7 @@ def land_snapshots(spark: SparkSession, root: str) -> DataFrame:
     landing = new_run_folder(spark, "land_snapshots")
     responses = feed_api.fetch_feed(t.feed_requests, feed_api.RecordedFeed(t.feed_snapshots))
     feed_api.land_snapshots(responses, landing, batch_id=1)
-    return feed_api.read_landed(spark, landing)
+    return feed_api.read_landed(spark, landing).select("snapshot_id", "body")
 
 
 # --------------------------------------------------------------- order table

@@ -8,8 +8,8 @@ latest version of each key over the base and the deltas (merge on read). Every
 deltas start over, so reads stay bounded.
 
 Lookups for one batch (the stored versions of its keys, or the orders of the
-customers it touches) filter the base and the deltas with semi-joins against the
-batch's keys or codes while scanning, and aggregate only what matched.
+customers it touches) filter the table with semi-joins against the batch's keys or
+codes. Both are stored first, so that the base is filtered where it is read.
 
 The layout of a committed version is recorded in its commit marker:
 ``{"base": <folder>, "deltas": [<folder>, ...]}``. The base may be the original
@@ -63,50 +63,40 @@ class OrderStore:
             raise FileNotFoundError(f"no committed order table under {self.state.store}")
         return self.state.marker(batch_id)[LAYOUT]
 
-    def _read(self, path: str, has_arrival: bool) -> DataFrame:
+    def _read(self, paths: list[str], has_arrival: bool) -> DataFrame:
         fields = list(ORDER_SCHEMA.fields)
         if has_arrival:
             fields += [StructField("arrival_snapshot_id", LongType()), StructField("arrival_pos", IntegerType())]
-        return with_arrival(self.spark.read.schema(StructType(fields)).parquet(path))
-
-    def versions(self, layout: dict) -> DataFrame:
-        """Every stored version of every key: the base rows and all delta rows."""
-        out = self._read(layout["base"], layout["base_arrival"])
-        for path in layout["deltas"]:
-            out = out.unionByName(self._read(path, True))
-        return out
+        return with_arrival(self.spark.read.schema(StructType(fields)).parquet(*paths))
 
     # ------------------------------------------------------------------- reads
 
     def current(self, layout: dict | None = None) -> DataFrame:
-        """The order table: the latest version of each key (23 columns and arrival pair)."""
+        """The order table: the latest version of each key (23 columns and arrival pair).
+
+        A delta holds only versions newer than what was stored before it, so base
+        rows without a key in the deltas pass through as they are and only delta
+        rows are reduced.
+        """
         layout = layout or self.layout()
+        base = self._read([layout["base"]], layout["base_arrival"])
         if not layout["deltas"]:
-            return self._read(layout["base"], layout["base_arrival"])
-        return latest_versions(self.versions(layout))
+            return base
+        changed = self._read(layout["deltas"], True)
+        return base.join(changed.select(ORDER_KEY), ORDER_KEY, "left_anti").unionByName(latest_versions(changed))
 
     def current_for_keys(self, keys: DataFrame, layout: dict | None = None) -> DataFrame:
-        """Current rows of the given keys only."""
-        layout = layout or self.layout()
-        wanted = self.versions(layout).join(keys.select(ORDER_KEY), ORDER_KEY, "left_semi")
-        return latest_versions(wanted) if layout["deltas"] else wanted
-
-    def current_for_codes(self, codes: DataFrame, layout: dict | None = None) -> DataFrame:
-        """Current rows whose customer_code is one of ``codes`` (NULL matching NULL).
+        """Current rows of the given keys only.
 
-        A key now held by a code has that code in its latest version, so the
-        keys to resolve are those with any version under the codes.
+        Give ``keys`` as a stored table: its size is then known when the join is
+        planned, and a small one is sent to where the order table is read.
         """
-        layout = layout or self.layout()
-        codes = codes.select("customer_code").distinct()
-        rows = self.versions(layout)
-        cond = rows["customer_code"].eqNullSafe(codes["customer_code"])
-        if not layout["deltas"]:
-            return rows.join(codes, cond, "left_semi")
-        keys = rows.join(codes, cond, "left_semi").select(ORDER_KEY).distinct()
-        latest = latest_versions(rows.join(keys, ORDER_KEY, "left_semi"))
-        cond = latest["customer_code"].eqNullSafe(codes["customer_code"])
-        return latest.join(codes, cond, "left_semi")
+        return self.current(layout).join(keys.select(ORDER_KEY), ORDER_KEY, "left_semi")
+
+    def current_for_codes(self, codes: DataFrame, layout: dict | None = None) -> DataFrame:
+        """Current rows whose customer_code is one of ``codes`` (NULL matching NULL), a stored table."""
+        rows = self.current(layout)
+        return rows.join(codes, rows["customer_code"].eqNullSafe(codes["customer_code"]), "left_semi")
 
     # ------------------------------------------------------------------ writes
 

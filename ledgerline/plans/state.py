@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 COMMITS = "_commits"
 
 
-def _fs(location: str):
+def file_system(location: str):
+    """The file system of ``location`` and the path in it."""
     from pyarrow import fs
 
     if "://" in location and not location.startswith("file:"):
@@ -43,7 +44,7 @@ class VersionedState:
     def committed(self) -> list[int]:
         from pyarrow import fs
 
-        filesystem, base = _fs(f"{self.store}/{COMMITS}")
+        filesystem, base = file_system(f"{self.store}/{COMMITS}")
         if filesystem.get_file_info(base).type == fs.FileType.NotFound:
             return []
         names = [i.base_name for i in filesystem.get_file_info(fs.FileSelector(base)) if i.type == fs.FileType.File]
@@ -69,7 +70,7 @@ class VersionedState:
         return True
 
     def _write_marker(self, batch_id: int, payload: dict) -> None:
-        filesystem, base = _fs(f"{self.store}/{COMMITS}")
+        filesystem, base = file_system(f"{self.store}/{COMMITS}")
         filesystem.create_dir(base, recursive=True)
         temp = f"{base}/.{int(batch_id)}.tmp"
         with filesystem.open_output_stream(temp, compression=None) as out:
@@ -77,7 +78,7 @@ class VersionedState:
         filesystem.move(temp, f"{base}/{int(batch_id)}")
 
     def marker(self, batch_id: int) -> dict:
-        filesystem, base = _fs(f"{self.store}/{COMMITS}")
+        filesystem, base = file_system(f"{self.store}/{COMMITS}")
         with filesystem.open_input_stream(f"{base}/{int(batch_id)}", compression=None) as stream:
             return json.loads(stream.read().decode("utf-8"))
 

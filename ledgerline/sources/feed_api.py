@@ -11,15 +11,13 @@ http_status, body, error)``. Two transports are provided:
 - ``RecordedFeed`` replays answers already landed in a response table, matched
   by request_id; used to rebuild or re-run a landing from captured answers.
 
-Landed responses are appended as JSON lines ``{"snapshot_id", "body"}``, one
-folder per landing batch so that landing the same batch again replaces it
-instead of duplicating it.
+Landed responses are appended as JSON lines with the columns of the response
+table, one folder per landing batch so that landing the same batch again replaces
+it instead of duplicating it. The order stream reads that folder.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import json
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -27,6 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.schemas import SNAPSHOT_SCHEMA
+
 RESPONSE_SCHEMA = T.StructType(
     [
         T.StructField("snapshot_id", T.LongType()),
@@ -38,20 +38,6 @@ RESPONSE_SCHEMA = T.StructType(
     ]
 )
 
-LANDED_SCHEMA = T.StructType([T.StructField("snapshot_id", T.LongType()), T.StructField("body", T.StringType())])
-
-
-def request_payload(filter_map, sort_map, limit) -> str:
-    """The JSON body sent for one request row."""
-    return json.dumps(
-        {
-            "filter": dict(filter_map or {}),
-            "sort": dict(sort_map or {}),
-            "limit": dict(limit or {}),
-        },
-        ensure_ascii=False,
-    )
-
 
 class HttpFeedTransport:
     """POST request bodies to ``api_url`` with a bearer token.
@@ -132,7 +118,6 @@ class HttpFeedTransport:
         return requests_df.repartition(self.partitions).mapInPandas(post_all, RESPONSE_SCHEMA)
 
 
-
 class RecordedFeed:
     """Replays answers recorded in a response table, matched on request_id."""
 
@@ -155,16 +140,16 @@ def fetch_feed(requests_df: DataFrame, transport, batch_id: int = 0) -> DataFram
 
 
 def land_snapshots(responses: DataFrame, landing_dir: str, batch_id: int) -> str:
-    """Write responses as ``(snapshot_id, body)`` JSON lines into the landing batch folder.
+    """Write responses as JSON lines into the landing batch folder.
 
     Re-landing the same ``batch_id`` overwrites that folder, so a retried
     landing leaves one copy. Returns the folder written.
     """
     folder = f"{landing_dir.rstrip('/')}/batch={int(batch_id)}"
-    responses.select("snapshot_id", "body").write.mode("overwrite").json(folder)
+    responses.select(*SNAPSHOT_SCHEMA.names).write.mode("overwrite").json(folder)
     return folder
 
 
 def read_landed(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Landed responses with the explicit landing schema (no inference)."""
-    return spark.read.schema(LANDED_SCHEMA).json(landing_dir).select("snapshot_id", "body")
+    return spark.read.schema(SNAPSHOT_SCHEMA).json(landing_dir).select(*SNAPSHOT_SCHEMA.names)

@@ -97,9 +97,9 @@ class Tables:
 
 
 def stream_table(
-    spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None
+    spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None, file_format: str = "parquet"
 ) -> DataFrame:
-    """A file stream over a Parquet table with an explicit schema.
+    """A file stream over a table with an explicit schema.
 
     ``path`` may be a folder that files land in, or a single Parquet file; a
     single file is streamed from its folder with a file-name filter, since a
@@ -107,7 +107,7 @@ def stream_table(
     """
     from pyarrow import fs
 
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).format(file_format)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if "://" in path and not path.startswith("file:"):
@@ -116,5 +116,5 @@ def stream_table(
         filesystem, local = fs.LocalFileSystem(), path.removeprefix("file:")
     if filesystem.get_file_info(local).type == fs.FileType.File:
         folder, name = path.rstrip("/").rsplit("/", 1)
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
+        return reader.option("pathGlobFilter", name).load(folder)
+    return reader.load(path).select(*schema.names)

@@ -2,10 +2,10 @@
 
 The landed responses are read as a file stream with the explicit response
 schema. Each micro-batch runs the batch load (``plans.ingest.ingest_feed``) on
-top of the previous committed version and commits version ``batch_id + 1``;
-version 0 is the starting order table. Because the micro-batch id is stable
-across restarts and a committed version is never written again, a micro-batch
-replayed after a failure changes nothing, and the stored arrival pair of each
+top of the newest committed version and commits the next one together with the
+micro-batch's number. That number is stable across restarts, so a micro-batch
+replayed after a failure changes nothing, also when orders were deleted or loaded
+by other jobs while the stream was stopped. The stored arrival pair of each
 key keeps out-of-order or replayed responses from rolling an order back.
 """
 
@@ -27,13 +27,14 @@ from ledgerline.sources.tables import stream_table, table_path
 def _process(state: VersionedState, compact_every: int):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        version = int(batch_id) + 1
         latest = state.latest()
         if latest is None:
             raise RuntimeError("the order state has no starting version")
-        if latest >= version:
+        if batch_id <= ingest_plan.last_stream_batch(state, latest):
             return
-        ingest_plan.ingest_feed(spark, batch, state, version, compact_every=compact_every)
+        ingest_plan.ingest_feed(
+            spark, batch, state, latest + 1, compact_every=compact_every, stream_batch=int(batch_id)
+        )
 
     return handle
 
@@ -47,15 +48,18 @@ def start_order_stream(
     processing_time: str = "20 seconds",
     max_files_per_trigger: int | None = None,
     compact_every: int = 16,
+    file_format: str = "parquet",
 ) -> StreamingQuery:
     """Start loading landed responses under ``source`` into ``state``.
 
+    Folders filled by ``sources.feed_api.land_snapshots`` have ``file_format="json"``.
+
     ``state`` must hold a starting version (see ``plans.ingest.bootstrap``).
     With ``available_now`` the query processes what has landed and stops;
     otherwise it polls every ``processing_time``.
     """
     apply_feed_settings(spark)
-    stream = stream_table(spark, source, SNAPSHOT_SCHEMA, max_files_per_trigger)
+    stream = stream_table(spark, source, SNAPSHOT_SCHEMA, max_files_per_trigger, file_format)
     writer = stream.writeStream.foreachBatch(_process(state, compact_every)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
@@ -101,6 +105,7 @@ def run_order_stream(
     source: str | None = None,
     max_files_per_trigger: int | None = None,
     compact_every: int = 16,
+    file_format: str = "parquet",
 ) -> OrderStreamRun:
     """Load everything landed under ``source`` (default: the feed table under ``root``)
     on top of ``root``'s order table, and wait until it is processed."""
@@ -115,6 +120,7 @@ def run_order_stream(
         available_now=True,
         max_files_per_trigger=max_files_per_trigger,
         compact_every=compact_every,
+        file_format=file_format,
     )
     query.awaitTermination()
     if query.exception() is not None:

@@ -1,16 +1,21 @@
 """Streaming jobs: landing in several files, out-of-order delivery, replays and restarts."""
 
+import json
 import os
 import tempfile
 from collections import Counter
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from ledgerline.plans import jobs
-from ledgerline.schemas import ORDER_COLUMNS
+from ledgerline.plans import ingest, jobs
+from ledgerline.plans.state import VersionedState
+from ledgerline.schemas import ORDER_COLUMNS, ORDER_SCHEMA, REQUEST_SCHEMA, SNAPSHOT_SCHEMA
+from ledgerline.session import checkpoint_root
+from ledgerline.sources.feed_api import HttpFeedTransport, fetch_feed, land_snapshots
 from ledgerline.streaming.feed_quality import run_quality_stream
-from ledgerline.streaming.order_feed import run_order_stream
+from ledgerline.streaming.order_feed import OrderStreamRun, run_order_stream, start_order_stream
 from tests import reference as ref
 from tests.helpers import bag
 
@@ -74,8 +79,6 @@ def test_stream_restart_gives_same_table(spark, sf01):
 
 
 def test_replaying_a_committed_batch_writes_nothing(spark, sf01):
-    from ledgerline.plans import ingest
-    from ledgerline.plans.state import VersionedState
     from ledgerline.sources.tables import Tables, table_path
 
     t = Tables(spark, sf01)
@@ -106,3 +109,56 @@ def test_stream_feed_quality_counts_each_snapshot_once(spark, sf01):
     landing = _landing(sf01, "forward")
     got = bag(run_quality_stream(spark, sf01, source=landing))
     assert got == bag(jobs.reject_reason_counts(spark, sf01))
+
+
+class AnsweringSession:
+    """Answers every request with one made-up order that carries the asked customer's name."""
+
+    def post(self, url, data, headers, timeout):
+        code = json.loads(data)["filter"]["customer_code"]
+        body = json.dumps([{"order_id": f"order-{code}", "order_status": 1, "customer_code": code}])
+        return SimpleNamespace(status_code=200, text=body)
+
+
+def _orders(spark, keys):
+    rows = [tuple({"partner_order_id": k, "status": 1, "customer_code": "old"}.get(c) for c in ORDER_COLUMNS) for k in keys]
+    return spark.createDataFrame(rows, ORDER_SCHEMA)
+
+
+def test_fetched_answers_are_landed_and_streamed_in_around_a_delete(spark, tmp_path):
+    state = VersionedState(spark, f"{tmp_path}/state")
+    ingest.bootstrap(spark, state, orders=_orders(spark, ["kept", "gone"]))
+    transport = HttpFeedTransport("https://api.example.test", lambda refresh: "made-up", AnsweringSession, partitions=2)
+
+    def fetch_and_load(batch_id, codes):
+        asked = [(1000 * at, {"customer_code": code}, None, None) for at, code in enumerate(codes)]
+        answers = fetch_feed(spark.createDataFrame(asked, REQUEST_SCHEMA), transport, batch_id)
+        land_snapshots(answers, f"{tmp_path}/landing", batch_id)
+        query = start_order_stream(
+            spark, f"{tmp_path}/landing", state, f"{tmp_path}/checkpoint", file_format="json"
+        )
+        query.awaitTermination()
+        return {r[0] for r in OrderStreamRun(state).final_orders().select("partner_order_id").collect()}
+
+    assert fetch_and_load(1, ["a", "b"]) == {"kept", "gone", "order-a", "order-b"}
+    deletes = spark.createDataFrame([("gone",), ("gone",), ("order-b",), ("unknown",)], "partner_order_id string")
+    deleted = ingest.delete_orders(spark, state, deletes, state.latest() + 1)
+    totals = {r["customer_code"]: r["total_orders"] for r in deleted.customers().collect()}
+    assert totals == {"old": 1, "a": 1, "b": 0}
+    assert fetch_and_load(2, ["c"]) == {"kept", "order-a", "order-c"}
+    totals = {r["customer_code"]: r["total_orders"] for r in deleted.customers().collect()}
+    assert totals == {"old": 1, "a": 1, "b": 0}
+
+
+def test_a_load_moves_only_changed_orders(spark, tmp_path):
+    """Stored orders are filtered where they are read; only delta rows are shuffled."""
+    state = VersionedState(spark, f"{tmp_path}/state")
+    ingest.bootstrap(spark, state, orders=_orders(spark, [f"order-{n}" for n in range(50)]))
+    elements = [{"order_id": "order-7", "order_status": 0, "customer_code": "new"}]
+    answer = spark.createDataFrame([(1, 1, None, 200, json.dumps(elements))], SNAPSHOT_SCHEMA)
+    loaded = ingest.ingest_feed(spark, answer, state, 1)
+    plan = loaded.orders()._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    codes = Counter(r["customer_code"] for r in loaded.orders().collect())
+    assert codes == {"old": 49, "new": 1}
+    assert not os.listdir(os.path.join(checkpoint_root(spark).removeprefix("file:"), "ledgerline", "load"))
