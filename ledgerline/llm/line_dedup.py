@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.common import hint_small, read_documents, stage
 
-# A line on more than this share of a site's pages is boilerplate, provided that
-# it stands on at least so many of them.
+# A line on more than this share of a site's pages is boilerplate. On the smallest
+# sites one or two pages exceed the share: a line of its own, or a page stored twice.
 BOILERPLATE_RATIO = 0.05
-LEAST_PAGES = 10
+LEAST_PAGES = 3
 # Sites whose boilerplate is sent to every executor. A site has at most its mean
 # number of lines per page divided by the ratio.
 BROADCAST_SITES = 100_000

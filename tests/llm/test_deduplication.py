@@ -131,3 +131,12 @@ def test_boilerplate_lines(spark):
     texts = {r["doc_id"]: (r["text"], r["n_lines"], r["n_removed"]) for r in got.collect()}
     assert texts[3] == ("own 3\n\n menu 3", 4, 1)
     assert texts[99] == ("Menu\nkept", 2, 0) and texts[100] == (None, 0, 0)
+
+
+def test_boilerplate_of_small_sites(spark):
+    docs = [(i, f"Menu\nown {i}" if i else "own 0", "nine pages") for i in range(9)]
+    docs += [(10 + i, "Page\nstored twice", "two pages") for i in range(2)]
+    got = line_dedup.drop_boilerplate_lines(spark.createDataFrame(docs, "doc_id long, text string, source string"))
+    assert {r["doc_id"]: r["text"] for r in got.collect()} == {i: f"own {i}" for i in range(9)} | {
+        10: "Page\nstored twice", 11: "Page\nstored twice"
+    }
