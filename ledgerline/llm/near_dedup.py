@@ -129,13 +129,14 @@ def _linked_batches(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator
 def _links_across(members: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Links between groups that one band holds: one for any two groups it can join.
 
-    Two texts are compared in the first band that they share. Texts outside the
-    largest group meet all others, the likeliest first, until their groups are joined.
+    Two texts are compared in the first band that they share, told by the whole band
+    keys, as they meet nowhere else. Texts outside the largest group meet all others,
+    the likeliest first, until their groups are joined.
     """
     members = members.drop_duplicates("node")
     marks = np.frombuffer(b"".join(members["marks"]), np.uint8).reshape(len(members), PLACES)
-    bands = marks.view(np.uint32)
-    own_band = int(np.argmax((bands == bands[0]).all(axis=0)))
+    bands = np.stack(members["bands"].to_numpy())
+    own_band = int(np.argmax(bands[0] == members["band"].iloc[0]))
     sets = [np.frombuffer(own, np.uint64) for own in members["shingles"]]
     sizes = np.fromiter(map(len, sets), dtype=np.int64, count=len(sets))
     node = members["node"].to_numpy()
@@ -220,7 +221,7 @@ class NearDuplicates:
         )
         mixed = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
         members = stage(members.join(mixed.where("low < high").select("band"), "band"), "mixed_bands")
-        compared = members.join(self.texts.select("node", "marks"), "node").join(
+        compared = members.join(self.texts.select("node", "bands", "marks"), "node").join(
             self.shingles_of(members.select("node")), "node"
         )
         blocks = F.ceil(F.col("size") / BLOCK)
@@ -234,7 +235,7 @@ class NearDuplicates:
         def compare(members: pd.DataFrame) -> pd.DataFrame:
             return _links_across(members, percent)
 
-        columns = ["band", "low", "high", "node", "component", "marks", "shingles"]
+        columns = ["band", "low", "high", "node", "component", "bands", "marks", "shingles"]
         links = dealt.select(columns).groupBy("band", "low", "high").applyInPandas(compare, "a long, b long")
         return stage(links, "links_across")
 

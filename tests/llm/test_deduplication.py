@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from ledgerline.llm import exact_dedup, line_dedup, near_dedup, substring_dedup
@@ -103,21 +104,37 @@ def test_near_duplicates(spark):
     assert near_dedup.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def band_members(sets, signatures, components, band):
+    """Texts as they meet in one of their bands."""
+    bands = near_dedup._band_keys(signatures)
+    return pd.DataFrame({
+        "band": bands[0, band], "node": range(1, len(sets) + 1), "component": components, "bands": list(bands),
+        "marks": [own.tobytes() for own in (signatures & np.uint64(255)).astype(np.uint8)],
+        "shingles": [own.tobytes() for own in sets],
+    })
+
+
 def test_groups_of_one_band_are_joined_through_any_member():
     """The hub of a band need not resemble the texts that link its groups."""
-    import pandas as pd
-
     sets = [np.arange(at, at + 100, dtype=np.uint64) for at in (0, 9, 18, 500)]
     signatures = near_dedup.super_min_hash(sets)
-    marks = (signatures & np.uint64(255)).astype(np.uint8)
-    marks[:, :4] = 1  # one band in common
-    members = pd.DataFrame({
-        "node": [1, 2, 3, 4], "component": [1, 1, 3, 4], "marks": [m.tobytes() for m in marks],
-        "shingles": [s.tobytes() for s in sets],
-    })
+    signatures[:, :4] = 1  # one band in common
+    members = band_members(sets, signatures, [1, 1, 3, 4], band=0)
     assert near_dedup._links_across(members, 80).to_numpy().tolist() == [[3, 2]]
 
 
+def test_bands_that_are_only_nearly_shared_do_not_count_as_shared():
+    """Two texts whose first band differs, though not in its low bytes, are compared in a later one."""
+    sets = [np.arange(at, at + 100, dtype=np.uint64) for at in (0, 5, 500)]
+    signatures = np.full((3, near_dedup.PLACES), 7, dtype=np.uint64)
+    signatures[1, :4] += np.uint64(256)
+    signatures[2] = 8
+    signatures[2, 20:24] = 7  # the third text shares the sixth band alone
+    signatures[1, 4:20] = 9
+    members = band_members(sets, signatures, [1, 2, 3], band=5)
+    assert near_dedup._links_across(members, 80).to_numpy().tolist() == [[2, 1]]
+
+
 def test_signature_estimates_similarity():
     rng = np.random.default_rng(1)
     common, one, other = (rng.integers(0, 2**63, n, dtype=np.uint64) for n in (800, 100, 100))
