@@ -151,12 +151,17 @@ class Slot:
         self.label = label
         self.children: list[Slot] = []
         self.texts: Counter[int] = Counter()
+        self.parts: Counter[int] = Counter()
         self.pages = self.chars = self.linked = 0
 
     def constant(self) -> bool:
         most = max(self.texts.values(), default=0)
         return self.pages >= LEAST_PAGES and most >= CONSTANT_SHARE * self.pages
 
+    def repeats(self, text: str) -> bool:
+        """Whether nearly all pages have an element with this text here, beside others or alone."""
+        return self.pages >= LEAST_PAGES and self.parts[hash(text.strip())] >= CONSTANT_SHARE * self.pages
+
     def furniture(self, in_article: bool) -> bool:
         tag, names = self.label
         if tag in NEVER_TEXT or names or (tag == "header" and not in_article):
@@ -230,25 +235,35 @@ class Wrapper:
             slot.linked += sum(node.linked for node in nodes)
             if text:
                 slot.texts[hash(text)] += 1
+                slot.parts.update({hash(own) for node in nodes if (own := node.text().strip())})
 
     def extract(self, page: Node) -> str:
-        """The page's text outside furniture: its articles', if it marks any."""
+        """The page's text outside furniture: its articles', if it marks any.
+
+        Text that the template repeats inside articles is left out, unless nothing else
+        is there: such pages are copies of one article.
+        """
         places = self.align(page.shape)
         article: list[str] = []
+        whole: list[str] = []
         everything: list[str] = []
-        # Entries: a run of text, or a node with its slots and whether an article holds it.
+        # Entries: a run of text and whether it is repeated, or a node with its slots; and whether an article holds it.
         todo: list[tuple] = [(page, places, False)]
         while todo:
             part, place, inside = todo.pop()
             if isinstance(part, str):
-                everything.append(part)
                 if inside:
-                    article.append(part)
+                    whole.append(part)
+                if not (inside and place):
+                    everything.append(part)
+                    if inside:
+                        article.append(part)
                 continue
             slot, below = place
             inside = inside or (part.tag in ARTICLE and not slot.label[1])
             if slot is not self.root and slot.furniture(inside):
                 continue
+            fixed = inside and slot.repeats(part.text())
             inner = [(" ", None, inside)]
             at, last = -1, None
             for child in part.content:
@@ -256,9 +271,10 @@ class Wrapper:
                     at, last = (at, last) if child.shape == last else (at + 1, child.shape)
                     inner.append((child, below[at] if at < len(below) else [Slot(child.label), []], inside))
                 else:
-                    inner.append((child, None, inside))
+                    inner.append((child, fixed, inside))
             todo += reversed([*inner, (" ", None, inside)])
-        return " ".join("".join(article).split()) or " ".join("".join(everything).split())
+        found = (" ".join("".join(texts).split()) for texts in (article, whole, everything))
+        return next(filter(None, found), "")
 
 
 def _occupied(page: Node, places: list) -> Iterator[tuple[Slot, list[Node]]]:

@@ -140,3 +140,10 @@ def test_main_text(spark):
     rows = [(1, "http://a.test/1", PAGE.format(body=article)), (2, None, None), (3, "http://a.test/2", "<div>" * 5000 + "deep")]
     got = extract_main_text(spark.createDataFrame([*rows, rows[0]], "page_id long, url string, html string")).collect()
     assert sorted((r["page_id"], r["text"], r["n_chars"]) for r in got) == [(1, "Main", 4), (1, "Main", 4), (2, "", 0), (3, "deep", 4)]
+
+
+def test_fixed_text_within_articles_is_template():
+    page = "<main>{notice}<div><p>Read our terms<p>Own {i}<p>Text {i}</div></main>"
+    pages = [page.format(i=i, notice="<div>Shop closes early<p>Day {i}</div>".format(i=i)) for i in range(8)]
+    assert main_texts(pages)[3] == "Day 3 Own 3 Text 3"
+    assert main_texts([pages[0]] * 8)[3] == "Shop closes early Day 0 Read our terms Own 0 Text 0"
