@@ -27,7 +27,8 @@ ALIGNED_CHARS = 16 << 20
 CONSTANT_SHARE = 0.9
 LEAST_PAGES = 5
 LINK_SHARE = 0.7
-# Elements nested deeper count as part of the one around them. Where two lists of
+# The text of elements nested deeper counts as part of the one around them, unless
+# they are furniture. Where two lists of
 # children have more pairs than this, each child takes the next slot of its kind.
 DEEPEST = 80
 MATCHED_PAIRS = 40_000
@@ -81,15 +82,22 @@ class TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = Node("page")
-        self.open = [self.root]
+        # Open elements, outermost first: the tag, and the node that takes the text.
+        self.open = [("page", self.root)]
+        self.open_tags: Counter[str] = Counter()
         self.links = 0
 
     def _close(self, tags: frozenset[str], within: frozenset[str]) -> None:
+        if not any(self.open_tags[tag] for tag in tags):
+            return
         for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag in tags:
+            if self.open[depth][0] in tags:
+                self.open_tags.subtract(tag for tag, _ in self.open[depth:])
                 del self.open[depth:]
+                if depth >= DEEPEST:
+                    self.open[-1][1].content.append(" ")
                 return
-            if self.open[depth].tag in within:
+            if self.open[depth][0] in within:
                 return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -98,8 +106,8 @@ class TreeBuilder(HTMLParser):
         names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
         furniture = frozenset(part.lower() for part in _NAME_PARTS.findall(names)) & FURNITURE if names else frozenset()
         if tag in VOID:
-            self.open[-1].content.append(" ")
-        elif (tag not in INLINE or furniture) and len(self.open) < DEEPEST:
+            self.open[-1][1].content.append(" ")
+        elif tag not in INLINE or furniture:
             if tag in NOT_IN_PARAGRAPH:
                 self._close(frozenset(["p"]), frozenset(["table", "button", "object"]))
             elif tag in CLOSED_BY_SAME:
@@ -107,9 +115,17 @@ class TreeBuilder(HTMLParser):
                 self._close(frozenset(same), frozenset(CLOSED_BY_SAME[tag].split()))
             elif tag == "body":
                 self._close(frozenset(["head"]), frozenset())
-            node = Node(tag, furniture)
-            self.open[-1].content.append(node)
-            self.open.append(node)
+            around = self.open[-1][1]
+            if len(self.open) < DEEPEST:
+                node = Node(tag, furniture)
+                around.content.append(node)
+            elif tag in NEVER_TEXT or furniture or (tag == "header" and not any(self.open_tags[own] for own in ARTICLE)):
+                node = Node(tag)  # stays outside the tree, with all that it holds
+            else:
+                node = around
+                node.content.append(" ")
+            self.open.append((tag, node))
+            self.open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -118,9 +134,10 @@ class TreeBuilder(HTMLParser):
         self._close(frozenset([tag]), within)
 
     def handle_data(self, data: str) -> None:
-        self.open[-1].content.append(data)
+        node = self.open[-1][1]
+        node.content.append(data)
         if self.links:
-            self.open[-1].linked += len(data)
+            node.linked += len(data)
 
 
 def parse(html: str) -> Node:

@@ -147,3 +147,8 @@ def test_fixed_text_within_articles_is_template():
     pages = [page.format(i=i, notice="<div>Shop closes early<p>Day {i}</div>".format(i=i)) for i in range(8)]
     assert main_texts(pages)[3] == "Day 3 Own 3 Text 3"
     assert main_texts([pages[0]] * 8)[3] == "Shop closes early Day 0 Read our terms Own 0 Text 0"
+
+
+def test_furniture_in_deeply_nested_pages():
+    deep = "<div>" * 200 + "<script>code()</script><nav>Menu<div>Home</div></nav><div class='comments'>Nice</div>"
+    assert main_texts([f"<section>{deep}<div>One</div>two{'</div>' * 200}three</section>"]) == ["One two three"]
