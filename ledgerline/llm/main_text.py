@@ -18,11 +18,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import read_pages
+from ledgerline.llm.common import hint_small, read_pages, stage
 
-# Pages of a host that are aligned together, and the most markup held at once.
+# Pages and markup of a host that are aligned together, on average: larger hosts are
+# cut into even slices, of no fewer pages than tell a template with certainty.
 ALIGNED_PAGES = 256
 ALIGNED_CHARS = 16 << 20
+LEAST_ALIGNED = 20
 # A text on this share of at least so many aligned pages is part of the template.
 CONSTANT_SHARE = 0.9
 LEAST_PAGES = 5
@@ -312,48 +314,56 @@ def _occupied(page: Node, places: list) -> Iterator[tuple[Slot, list[Node]]]:
 
 def main_texts(pages: list[str]) -> list[str]:
     """Main text of each of some pages of one host."""
-    trees = [parse(html) for html in pages]
     wrapper = Wrapper()
-    for tree in trees:
+    # Trees of very large pages are not held together but built twice.
+    large = sum(map(len, pages)) > 2 * ALIGNED_CHARS
+    trees = [] if large else [parse(html) for html in pages]
+    for tree in map(parse, pages) if large else trees:
         wrapper.learn(tree)
-    return [wrapper.extract(tree) for tree in trees]
+    return [wrapper.extract(tree) for tree in (map(parse, pages) if large else trees)]
 
 
-def _same_host(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Runs of pages of one host, cut to a bounded size."""
-    waiting, rows, chars = [], 0, 0
+def _slices(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The pages of each slice of a host, which come one after the other."""
+    waiting, last = [], None
     for batch in batches:
-        sizes = batch["html"].str.len().cumsum()
-        block = batch["host"].ne(batch["host"].shift()).cumsum()
-        pieces = [block, sizes // ALIGNED_CHARS, pd.Series(range(len(batch)), batch.index) // ALIGNED_PAGES]
-        for _, piece in batch.groupby(pieces, sort=False):
-            own = int(piece["html"].str.len().sum())
-            changed = waiting and waiting[-1]["host"].iloc[0] != piece["host"].iloc[0]
-            if waiting and (changed or rows + len(piece) > ALIGNED_PAGES or chars + own > ALIGNED_CHARS):
+        for own, piece in batch.groupby(["host", "slice"], sort=False):
+            if waiting and own != last:
                 yield pd.concat(waiting)
-                waiting, rows, chars = [], 0, 0
+                waiting = []
             waiting.append(piece)
-            rows, chars = rows + len(piece), chars + own
+            last = own
     if waiting:
         yield pd.concat(waiting)
 
 
 def _extract_batches(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pages in _same_host(batches):
+    for pages in _slices(batches):
         yield pages[["page_id", "url"]].assign(text=main_texts(pages["html"].tolist()))
 
 
+def _large_hosts(rows: DataFrame) -> DataFrame:
+    """``large_host`` and its number of ``slices``, of hosts that need more than one."""
+    sizes = rows.groupBy("host").agg(F.count("*").alias("pages"), F.sum(F.length("html")).alias("chars"))
+    wanted = F.ceil(F.greatest(F.col("pages") / ALIGNED_PAGES, F.col("chars") / ALIGNED_CHARS))
+    slices = F.least(wanted, F.floor(F.col("pages") / LEAST_ALIGNED))
+    return sizes.select(F.col("host").alias("large_host"), slices.alias("slices")).where("slices > 1")
+
+
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` (code points) of every row.
 
     White space within the text is one space. A null or empty page has an empty text,
-    as has one that is all furniture. Pages are dealt out by ranges of host and page,
-    so a large host spreads over many tasks, each of which aligns its own share.
+    as has one that is all furniture. A large host is dealt out in even slices, which
+    depend on its pages alone, so it spreads over many tasks and none gets a small rest.
     """
     page_id = pages.schema["page_id"].dataType.simpleString()
     host = F.coalesce(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1), F.lit(""))
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), F.lower(host).alias("host"))
-    dealt = rows.repartitionByRange("host", F.xxhash64("page_id", "url")).sortWithinPartitions("host")
+    large = hint_small(stage(_large_hosts(rows), "large_hosts"))
+    slice_no = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("slices", F.lit(1)))
+    sliced = rows.join(large, F.col("host") == F.col("large_host"), "left").withColumn("slice", slice_no)
+    dealt = sliced.select(*rows.columns, "slice").repartition("host", "slice").sortWithinPartitions("host", "slice")
     texts = dealt.mapInPandas(_extract_batches, f"page_id {page_id}, url string, text string")
     return texts.withColumn("n_chars", F.char_length("text").cast("long"))
 

@@ -152,3 +152,9 @@ def test_fixed_text_within_articles_is_template():
 def test_furniture_in_deeply_nested_pages():
     deep = "<div>" * 200 + "<script>code()</script><nav>Menu<div>Home</div></nav><div class='comments'>Nice</div>"
     assert main_texts([f"<section>{deep}<div>One</div>two{'</div>' * 200}three</section>"]) == ["One two three"]
+
+
+def test_no_page_of_a_large_host_keeps_its_template(spark):
+    rows = [(i, f"http://a.test/{i}", f"<div>Same on every page</div><p>Own {i}</p>") for i in range(258)]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in got} == {i: f"Own {i}" for i in range(258)}
