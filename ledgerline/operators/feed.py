@@ -147,7 +147,7 @@ def classify_elements(elements: DataFrame) -> DataFrame:
 
     ``element_class`` is ``valid``, ``keyless`` (an object whose order_id is
     missing or JSON null: skipped, never rejected) or ``rejected`` with the
-    first applicable ``reason``.
+    first applicable ``reason``. A ``fetched_at`` of the elements is kept.
 
     The work is split into three projections (fields and their JSON kinds,
     then parsed values, then the decision) so each value is inspected once and
@@ -155,6 +155,7 @@ def classify_elements(elements: DataFrame) -> DataFrame:
     """
     rec = F.col("record")
     has_bad_body = "bad_body" in elements.columns
+    fetch_time = [c for c in ("fetched_at",) if c in elements.columns]
     checked = {"order_status": "$.order_status", "payment_amount": "$.payment_amount",
                "created_at": "$.created_at", "updated_at": "$.updated_at",
                **{name: f"$.{name}" for name in NESTED_OBJECTS}}
@@ -168,6 +169,7 @@ def classify_elements(elements: DataFrame) -> DataFrame:
     fields = elements.select(
         "snapshot_id",
         "pos",
+        *fetch_time,
         (F.col("bad_body") if has_bad_body else F.lit(False)).alias("bad_body"),
         J.json_kind(rec).alias("_kind"),
         _order_id_text(rec).alias("partner_order_id"),
@@ -194,7 +196,7 @@ def classify_elements(elements: DataFrame) -> DataFrame:
     for name in NESTED_OBJECTS:
         bad_object = bad_object | (v(name).isNotNull() & (k(name) != "object"))
     parsed = kinds.select(
-        "snapshot_id", "pos", "bad_body", "_kind",
+        "snapshot_id", "pos", *fetch_time, "bad_body", "_kind",
         *[c for c in ORDER_COLUMNS if c in fields.columns],
         status.alias("status"), status_ok.alias("_status_ok"),
         amount.alias("payment_amount"), amount_ok.alias("_amount_ok"),
@@ -225,6 +227,7 @@ def classify_elements(elements: DataFrame) -> DataFrame:
     return parsed.select(
         "snapshot_id",
         F.when(~bad_body, F.col("pos").cast("int")).alias("pos"),
+        *fetch_time,
         element_class.alias("element_class"),
         reason.alias("reason"),
         *[F.when(is_object, F.col(c)).alias(c) for c in ORDER_COLUMNS],
@@ -243,6 +246,7 @@ def feed_records(snapshots: DataFrame) -> DataFrame:
     placeholder = F.array(F.lit(None).cast("variant"))
     exploded = answered.select(
         "snapshot_id",
+        F.col("fetched_at").cast("timestamp_ntz").alias("fetched_at"),
         bad_body.alias("bad_body"),
         F.posexplode(F.when(bad_body, placeholder).otherwise(F.col("elements"))).alias("pos", "record"),
     )
@@ -259,9 +263,14 @@ def drop_keyless(snapshots: DataFrame) -> DataFrame:
     ).where((J.json_kind(rec) == "object") & F.col("partner_order_id").isNotNull())
 
 
+def valid_records(records: DataFrame) -> DataFrame:
+    """The records of ``feed_records`` that can be loaded."""
+    return records.where(F.col("element_class") == "valid")
+
+
 def flatten_orders(records: DataFrame) -> DataFrame:
     """Valid records as flat order rows keyed by (snapshot_id, pos)."""
-    return records.where(F.col("element_class") == "valid").select("snapshot_id", "pos", *ORDER_COLUMNS)
+    return valid_records(records).select("snapshot_id", "pos", *ORDER_COLUMNS)
 
 
 def split_invalid(records: DataFrame) -> DataFrame:

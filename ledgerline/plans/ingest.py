@@ -10,10 +10,14 @@ The order table keeps each key's arrival pair (``arrival_snapshot_id``,
 later than the stored version, so responses that are replayed, or delivered out
 of order across batches, never roll an order back. Orders loaded from elsewhere
 have no pair and are replaced by any record.
+
+Deletes are batches too. Each hides the versions fetched up to its time, whenever
+they are loaded; an order comes back with a version fetched later.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,10 +30,12 @@ from ledgerline.plans import customer_store
 from ledgerline.plans.customer_store import CustomerStore
 from ledgerline.plans.order_store import ARRIVAL_COLUMNS, LAYOUT, OrderStore, with_arrival
 from ledgerline.plans.state import VersionedState, file_system
-from ledgerline.schemas import ORDER_COLUMNS, ORDER_KEY
+from ledgerline.schemas import ORDER_COLUMNS, ORDER_KEY, ORDER_VALUE_COLUMNS
 from ledgerline.session import apply_feed_settings, new_run_folder
 
+# The last micro-batches taken from the streams of responses and of deletes.
 STREAM_BATCH = "stream_batch"
+DELETE_BATCH = "delete_batch"
 
 
 def newer_than_stored(latest: DataFrame, stored: DataFrame) -> DataFrame:
@@ -46,6 +52,7 @@ def newer_than_stored(latest: DataFrame, stored: DataFrame) -> DataFrame:
         *ORDER_COLUMNS,
         F.col("snapshot_id").alias("arrival_snapshot_id"),
         F.col("pos").alias("arrival_pos"),
+        F.col("fetched_at").alias("arrival_fetched_at"),
     )
 
 
@@ -125,6 +132,11 @@ def last_stream_batch(state: VersionedState, version: int) -> int:
     return state.marker(version).get(STREAM_BATCH, version - 1)
 
 
+def last_delete_batch(state: VersionedState, version: int) -> int:
+    """The last micro-batch of the stream of deletes that ``version`` contains, -1 for none."""
+    return state.marker(version).get(DELETE_BATCH, -1)
+
+
 def _no_records(spark: SparkSession) -> dict[str, DataFrame]:
     """Counts and quarantine of a version that loads no feed."""
     return {
@@ -161,21 +173,23 @@ def ingest_feed(
 
     with Scratch(spark) as scratch:
         records = scratch.keep(classified_records(snapshots, on_error), "records")
-        valid = feed_ops.flatten_orders(records)
-        latest = scratch.keep(order_ops.latest_per_order(valid), "latest")
-        stored = scratch.keep(store.current_for_keys(latest, layout), "stored")
+        valid = feed_ops.valid_records(records)
+        latest = order_ops.latest_per_order(valid, [*ORDER_VALUE_COLUMNS, "fetched_at"])
+        latest = scratch.keep(latest, "latest")
+        stored = scratch.keep(store.versions_for_keys(latest, layout), "stored")
 
         delta_dir = state.table_dir("orders_delta", batch_id)
         newer_than_stored(latest, stored).write.mode("overwrite").parquet(delta_dir)
         delta = spark.read.parquet(delta_dir)
         new_layout = store.add_delta(layout, delta_dir)
 
-        changes = order_ops.diff_orders(stored.select(*ORDER_COLUMNS), delta.select(*ORDER_COLUMNS))
-        codes = scratch.keep(customer_ops.moved_codes(changes), "codes")
+        before = store.visible(stored, layout)
+        replaced = before.join(delta.select(ORDER_KEY), ORDER_KEY, "left_semi")
+        codes = scratch.keep(changed_codes(replaced, store.visible(delta, layout)), "codes")
         touched_orders = store.current_for_codes(codes, new_layout).select(*ORDER_COLUMNS)
         recomputed = customer_ops.recompute_customers(touched_orders, codes, keep_empty=True)
         new_customer_layout = customer_table.write_delta(customer_layout, recomputed, batch_id)
-        counts = order_ops.load_counts(stored, valid)
+        counts = order_ops.load_counts(before, valid)
         quarantine = feed_ops.split_invalid(records)
 
         compacted = store.compact_if_due(new_layout, batch_id)
@@ -188,11 +202,19 @@ def ingest_feed(
                 LAYOUT: compacted,
                 customer_store.LAYOUT: new_customer_layout,
                 STREAM_BATCH: last_stream_batch(state, previous) if stream_batch is None else stream_batch,
+                DELETE_BATCH: last_delete_batch(state, previous),
             },
         )
     return IngestResult(batch_id, True, state)
 
 
+def changed_codes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Customers that held or now hold an order that differs between two tables of the same keys."""
+    changes = order_ops.diff_orders(before.select(*ORDER_COLUMNS), after.select(*ORDER_COLUMNS))
+    gone = before.join(after.select(ORDER_KEY), ORDER_KEY, "left_anti").select("customer_code")
+    return customer_ops.moved_codes(changes).unionByName(gone).distinct()
+
+
 def bootstrap(
     spark: SparkSession, state: VersionedState, orders_path: str | None = None, orders: DataFrame | None = None,
     batch_id: int = 0,
@@ -220,31 +242,54 @@ def bootstrap(
     return IngestResult(batch_id, True, state)
 
 
-def delete_orders(spark: SparkSession, state: VersionedState, deletes: DataFrame, batch_id: int) -> IngestResult:
-    """Commit the order table without the keys in ``deletes``, and its customers, as batch ``batch_id``.
+def delete_orders(
+    spark: SparkSession,
+    state: VersionedState,
+    deletes: DataFrame,
+    batch_id: int,
+    compact_every: int = 16,
+    delete_batch: int | None = None,
+) -> IngestResult:
+    """Commit the deletes and the customers they touch as batch ``batch_id``.
 
-    Unknown and repeated keys do nothing; a customer left without orders keeps a
-    zero row. Loads and streams go on from the new version. A deleted order comes
-    back when the feed delivers it again.
+    ``deletes`` holds keys and their ``deleted_at``, by default now. Unknown and
+    repeated keys do nothing; a customer left without orders keeps a zero row. Only
+    the deletes and the touched customers are written. Loads and streams go on from
+    the new version; a version fetched after the delete brings its order back.
+    ``delete_batch`` is the number of the micro-batch when a stream brings them.
     """
     if state.is_committed(batch_id):
         return IngestResult(batch_id, False, state)
     previous = version_before(state, batch_id)
-    store, customer_table = OrderStore(spark, state), CustomerStore(spark, state)
-    orders = store.current(store.layout(previous))
-    path = state.table_dir("orders_base", batch_id)
-    order_ops.delete_keys(orders, deletes).write.mode("overwrite").parquet(path)
-    layout = store.base_layout(path)
-    customers = customer_ops.delete_customers(
-        customer_table.current(customer_table.layout(previous)), orders, store.current(layout), deletes
-    )
-    state.commit(
-        batch_id,
-        _no_records(spark),
-        info={
-            LAYOUT: layout,
-            customer_store.LAYOUT: customer_table.write_base(customers, batch_id),
-            STREAM_BATCH: last_stream_batch(state, previous),
-        },
-    )
+    store, customer_table = OrderStore(spark, state, compact_every), CustomerStore(spark, state)
+    layout = store.layout(previous)
+    if "deleted_at" not in deletes.columns:
+        now = F.lit(dt.datetime.now().isoformat(sep=" ")).cast("timestamp_ntz")
+        deletes = deletes.withColumn("deleted_at", now)
+    deletes_dir = state.table_dir("order_deletes", batch_id)
+    dated = deletes.select(ORDER_KEY, F.col("deleted_at").cast("timestamp_ntz").alias("deleted_at"))
+    dated.where(F.col("deleted_at").isNotNull()).distinct().write.mode("overwrite").parquet(deletes_dir)
+    new_layout = store.add_deletes(layout, deletes_dir)
+
+    with Scratch(spark) as scratch:
+        named = store.visible(store.versions_for_keys(spark.read.parquet(deletes_dir), layout), layout)
+        named = scratch.keep(named, "named")
+        left = store.visible(named, new_layout)
+        codes = scratch.keep(changed_codes(named, left), "codes")
+        touched_orders = store.current_for_codes(codes, new_layout).select(*ORDER_COLUMNS)
+        recomputed = customer_ops.recompute_customers(touched_orders, codes, keep_empty=True)
+        customer_layout = customer_table.write_delta(customer_table.layout(previous), recomputed, batch_id)
+        compacted = store.compact_if_due(new_layout, batch_id)
+        if compacted is not new_layout:
+            customer_layout = customer_table.compact(customer_layout, batch_id)
+        state.commit(
+            batch_id,
+            _no_records(spark),
+            info={
+                LAYOUT: compacted,
+                customer_store.LAYOUT: customer_layout,
+                STREAM_BATCH: last_stream_batch(state, previous),
+                DELETE_BATCH: last_delete_batch(state, previous) if delete_batch is None else delete_batch,
+            },
+        )
     return IngestResult(batch_id, True, state)

@@ -35,6 +35,7 @@ from ledgerline.sources.receipt_files import ReceiptStore, audit_receipts
 from ledgerline.sources.tables import Tables, read_parquet_table, table_path
 from ledgerline.streaming.feed_quality import run_quality_stream
 from ledgerline.streaming.order_feed import run_order_stream
+from ledgerline.streaming.order_feed import sync_orders as sync_landed_orders
 from ledgerline.streaming.receipts import run_receipt_stream
 
 RECEIPT_BASE_DIR = receipt_ops.DEFAULT_BASE_DIR
@@ -143,6 +144,29 @@ def stream_order_feed(spark: SparkSession, root: str) -> DataFrame:
     return run_order_stream(spark, root).final_orders()
 
 
+def sync_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Keep the order table right over several runs, responses and deletes landing in between.
+
+    The first run takes what was fetched or deleted in the first half of the period,
+    the second run the rest; a third finds nothing new.
+    """
+    t = _tables(spark, root)
+    run = new_run_folder(spark, "sync_orders")
+    state = VersionedState(spark, f"{run}/state")
+    ingest_plan.bootstrap(spark, state, orders_path=table_path(root, "order_state"))
+    fetched = F.col("fetched_at").cast("timestamp_ntz")
+    half = t.feed_snapshots.agg(F.min(fetched) + (F.max(fetched) - F.min(fetched)) / 2).first()[0]
+    early = {"fetched_at": fetched <= F.lit(half), "deleted_at": F.col("deleted_at") <= F.lit(half)}
+    for number, part in enumerate((early, {name: ~first for name, first in early.items()}), 1):
+        feed_api.land_snapshots(t.feed_snapshots.where(part["fetched_at"]), f"{run}/responses", number)
+        t.order_deletes.where(part["deleted_at"]).write.parquet(f"{run}/deletes/part={number}")
+        synced = sync_landed_orders(spark, state, f"{run}/responses", f"{run}/deletes", f"{run}/checkpoint")
+    version = state.latest()
+    if sync_landed_orders(spark, state, f"{run}/responses", f"{run}/deletes", f"{run}/checkpoint").state.latest() != version:
+        raise RuntimeError("a run without new responses or deletes changed the order table")
+    return synced.final_orders()
+
+
 def stream_feed_quality(spark: SparkSession, root: str) -> DataFrame:
     return run_quality_stream(spark, root)
 

@@ -146,7 +146,8 @@ def land_snapshots(responses: DataFrame, landing_dir: str, batch_id: int) -> str
     landing leaves one copy. Returns the folder written.
     """
     folder = f"{landing_dir.rstrip('/')}/batch={int(batch_id)}"
-    responses.select(*SNAPSHOT_SCHEMA.names).write.mode("overwrite").json(folder)
+    writer = responses.select(*SNAPSHOT_SCHEMA.names).write.mode("overwrite")
+    writer.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(folder)
     return folder
 
 

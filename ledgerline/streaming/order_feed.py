@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.plans import ingest as ingest_plan
 from ledgerline.plans.state import VersionedState
-from ledgerline.schemas import SNAPSHOT_SCHEMA
+from ledgerline.schemas import DELETE_SCHEMA, SNAPSHOT_SCHEMA
 from ledgerline.session import apply_feed_settings, new_run_folder
 from ledgerline.sources.tables import stream_table, table_path
 
@@ -65,6 +65,39 @@ def start_order_stream(
     return writer.start()
 
 
+def start_delete_stream(
+    spark: SparkSession, source: str, state: VersionedState, checkpoint: str, compact_every: int = 16
+) -> StreamingQuery:
+    """Apply the deletes that landed under ``source`` (Parquet) since the last start, then stop."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        latest = state.latest()
+        if batch_id > ingest_plan.last_delete_batch(state, latest):
+            ingest_plan.delete_orders(
+                batch.sparkSession, state, batch, latest + 1, compact_every, delete_batch=int(batch_id)
+            )
+
+    stream = stream_table(spark, source, DELETE_SCHEMA)
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    return writer.trigger(availableNow=True).start()
+
+
+def sync_orders(
+    spark: SparkSession, state: VersionedState, responses: str, deletes: str, checkpoint: str, file_format: str = "json"
+) -> OrderStreamRun:
+    """Take up what has landed under ``responses`` and ``deletes`` since the last run.
+
+    Each part is committed with its customers. However responses and deletes are
+    spread over runs, the order table in the end is the same; a run without anything
+    new commits nothing.
+    """
+    start_order_stream(
+        spark, responses, state, f"{checkpoint}/responses", file_format=file_format
+    ).awaitTermination()
+    start_delete_stream(spark, deletes, state, f"{checkpoint}/deletes").awaitTermination()
+    return OrderStreamRun(state)
+
+
 @dataclass
 class OrderStreamRun:
     state: VersionedState
