@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 from ledgerline.functions.receipts import added_at, content_md5, is_unsafe_receipt, receipt_path
 from ledgerline.schemas import LEDGER_COLUMNS, ORDER_KEY, WORK_COLUMNS
 
+# Outcomes decided without a request.
+UNREQUESTED = ["missing_url", "unsafe_path"]
 OUTCOMES = ["ok", "http_error", "no_answer", "missing_url", "unsafe_path", "write_error"]
 TRANSITIONS = ["first_failure", "repeat_failure", "recovered", "ok"]
 DEFAULT_BASE_DIR = "/srv/receipts"
@@ -56,7 +58,8 @@ class CapturedAnswers:
 
     ``answers`` has ``(document_url, attempt, http_status, content, error)``;
     identical rows count once. Cycle ``c`` sees the answer recorded for attempt
-    ``c`` of a URL, and no row means no answer.
+    ``c`` of a URL, unless the requests have an ``attempt`` of their own. No row
+    means no answer.
     """
 
     def __init__(self, answers: DataFrame):
@@ -68,18 +71,35 @@ class CapturedAnswers:
 
     def fetch(self, requests: DataFrame, cycle: int) -> DataFrame:
         """``requests`` (with document_url) plus ``http_status``, ``content``, ``error``."""
-        answers = self.answers.where(F.col("attempt") == cycle).select(
-            "document_url", "http_status", "content", "error"
-        )
-        return requests.join(answers, "document_url", "left")
+        columns = ["document_url", "http_status", "content", "error"]
+        if "attempt" in requests.columns:
+            return requests.join(self.answers.select("attempt", *columns), ["document_url", "attempt"], "left")
+        return requests.join(self.answers.where(F.col("attempt") == cycle).select(*columns), "document_url", "left")
+
+
+def number_requests(work: DataFrame, requests: DataFrame) -> DataFrame:
+    """``work`` with the ``attempt`` that an order's next request for its URL is.
+
+    ``requests`` counts earlier ones: ``(partner_order_id, document_url, n)``.
+    """
+    counted = work.join(requests, [ORDER_KEY, "document_url"], "left")
+    return counted.select(*WORK_COLUMNS, (F.coalesce("n", F.lit(0)) + 1).cast("int").alias("attempt"))
+
+
+def count_requests(requests: DataFrame, results: DataFrame) -> DataFrame:
+    """``requests`` with those of a cycle's ``results`` added."""
+    asked = results.where(~F.col("outcome").isin(UNREQUESTED)).select(ORDER_KEY, "document_url", F.lit(1).alias("n"))
+    return requests.unionByName(asked).groupBy(ORDER_KEY, "document_url").agg(F.sum("n").cast("int").alias("n"))
 
 
 def fetch_receipts(work: DataFrame, transport, cycle: int = 1) -> DataFrame:
     """One download attempt per work row: ``(work columns, outcome, http_status, content, error)``.
 
-    Rows blocked before the request are not sent to the transport. ``content``
-    is kept only for ``ok``. A failure affects only its own row.
+    Rows blocked before the request are not sent to the transport; the others are,
+    with their ``attempt`` if they have one. ``content`` is kept only for ``ok``. A
+    failure affects only its own row.
     """
+    numbered = [c for c in ("attempt",) if c in work.columns]
     marked = pre_request_outcome(work)
     blocked = marked.where(F.col("blocked").isNotNull()).select(
         *WORK_COLUMNS,
@@ -88,7 +108,7 @@ def fetch_receipts(work: DataFrame, transport, cycle: int = 1) -> DataFrame:
         F.lit(None).cast("binary").alias("content"),
         F.lit(None).cast("string").alias("error"),
     )
-    fetched = transport.fetch(marked.where(F.col("blocked").isNull()).select(*WORK_COLUMNS), cycle)
+    fetched = transport.fetch(marked.where(F.col("blocked").isNull()).select(*WORK_COLUMNS, *numbered), cycle)
     outcome = (
         F.when(F.col("http_status") == 200, F.lit("ok"))
         .when(F.col("http_status").isNotNull(), F.lit("http_error"))
@@ -105,10 +125,11 @@ def fetch_receipts(work: DataFrame, transport, cycle: int = 1) -> DataFrame:
 
 
 def with_receipt_path(results: DataFrame, base_dir: str = DEFAULT_BASE_DIR) -> DataFrame:
-    """Add ``receipt_path`` (NULL for unsafe rows) and ``md5_hash`` of the content."""
-    return results.withColumn(
+    """Add ``receipt_path`` (NULL for unsafe rows) and, unless known, ``md5_hash`` of the content."""
+    placed = results.withColumn(
         "receipt_path", receipt_path(base_dir, F.col("customer_code"), F.col(ORDER_KEY), F.col("document_url"))
-    ).withColumn("md5_hash", content_md5(F.col("content")))
+    )
+    return placed if "md5_hash" in results.columns else placed.withColumn("md5_hash", content_md5(F.col("content")))
 
 
 def track_failures(results: DataFrame, failures: DataFrame) -> DataFrame:

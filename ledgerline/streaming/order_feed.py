@@ -11,6 +11,7 @@ key keeps out-of-order or replayed responses from rolling an order back.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,7 @@ from ledgerline.session import apply_feed_settings, new_run_folder
 from ledgerline.sources.tables import stream_table, table_path
 
 
-def _process(state: VersionedState, compact_every: int):
+def _process(state: VersionedState, compact_every: int, after_load: Callable[[int], None] | None):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         latest = state.latest()
@@ -35,6 +36,8 @@ def _process(state: VersionedState, compact_every: int):
         ingest_plan.ingest_feed(
             spark, batch, state, latest + 1, compact_every=compact_every, stream_batch=int(batch_id)
         )
+        if after_load is not None:
+            after_load(latest + 1)
 
     return handle
 
@@ -49,6 +52,7 @@ def start_order_stream(
     max_files_per_trigger: int | None = None,
     compact_every: int = 16,
     file_format: str = "parquet",
+    after_load: Callable[[int], None] | None = None,
 ) -> StreamingQuery:
     """Start loading landed responses under ``source`` into ``state``.
 
@@ -56,11 +60,14 @@ def start_order_stream(
 
     ``state`` must hold a starting version (see ``plans.ingest.bootstrap``).
     With ``available_now`` the query processes what has landed and stops;
-    otherwise it polls every ``processing_time``.
+    otherwise it polls every ``processing_time``. ``after_load`` is called with each
+    version committed, before the next micro-batch; after a stop in between, the
+    restarted stream does not call it for that version again.
     """
     apply_feed_settings(spark)
     stream = stream_table(spark, source, SNAPSHOT_SCHEMA, max_files_per_trigger, file_format)
-    writer = stream.writeStream.foreachBatch(_process(state, compact_every)).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(_process(state, compact_every, after_load))
+    writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
 
