@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -339,25 +341,29 @@ def order_version_history(records: DataFrame) -> DataFrame:
     )
 
 
-def status_transitions(orders: DataFrame, records: DataFrame) -> DataFrame:
+def status_transitions(orders: DataFrame, records: DataFrame, borders: Sequence[int] = ()) -> DataFrame:
     """Counts of status changes between consecutive versions of each order.
 
     A key's sequence is its stored status (when stored) followed by its valid
-    feed records in arrival order; NULL counts as a status of its own.
+    feed records in arrival order; NULL counts as a status of its own. ``borders``
+    between snapshot ids spread a key that very many responses hold.
     """
     stored = orders.select(
         ORDER_KEY, F.lit(None).cast("long").alias("snapshot_id"), F.lit(None).cast("int").alias("pos"), "status"
     )
     seq = stored.unionByName(records.select(ORDER_KEY, "snapshot_id", "pos", "status"))
-    with_prev = previous_by_key(seq, ORDER_KEY, "status", "from_status", "_has_prev")
+    with_prev = previous_by_key(seq, ORDER_KEY, "status", "from_status", "_has_prev", borders)
     moves = with_prev.where(F.col("_has_prev") & ~F.col("from_status").eqNullSafe(F.col("status")))
     return moves.groupBy("from_status", F.col("status").alias("to_status")).agg(F.count(F.lit(1)).cast("long").alias("n"))
 
 
-def out_of_order_updates(records: DataFrame) -> DataFrame:
-    """Records whose updated_at is older than that of the record arriving just before for the key."""
+def out_of_order_updates(records: DataFrame, borders: Sequence[int] = ()) -> DataFrame:
+    """Records whose updated_at is older than that of the record arriving just before for the key.
+
+    For ``borders`` see ``status_transitions``.
+    """
     seq = records.select("snapshot_id", "pos", ORDER_KEY, "updated_at")
-    with_prev = previous_by_key(seq, ORDER_KEY, "updated_at", "previous_updated_at", "_has_prev")
+    with_prev = previous_by_key(seq, ORDER_KEY, "updated_at", "previous_updated_at", "_has_prev", borders)
     return with_prev.where(F.col("updated_at") < F.col("previous_updated_at")).select(
         "snapshot_id", "pos", ORDER_KEY, "updated_at", "previous_updated_at"
     )

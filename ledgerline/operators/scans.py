@@ -1,34 +1,51 @@
-"""Order-dependent computations over a whole table without a single-task window.
+"""Order-dependent computations that no single task has to carry.
 
-A window with no PARTITION BY runs in one task. These helpers range-partition
-the rows instead, compute within each range in parallel, and carry one value per
-range (a small table) across range borders.
+A window without PARTITION BY runs in one task, and so does a hot key of a window with
+one. These helpers cut the order into ranges between fixed borders, compute within each
+range in parallel, and carry one row per range (and key) across the borders.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Ranges that a column is cut into by default.
+RANGES = 64
+
+
+def range_borders(df: DataFrame, column: str, ranges: int = RANGES) -> list:
+    """Values that cut ``column`` into up to ``ranges`` parts of about equal size.
+
+    The borders are plain values, so every use of them gives the same parts.
+    """
+    shares = [F.lit(part / ranges) for part in range(1, ranges)]
+    found = df.agg(F.percentile_approx(column, F.array(*shares))).first()[0] if shares else None
+    return sorted(set(found or []))
+
 
-def max_before(df: DataFrame, order_col: str, value_col: str, out_col: str, ranges: int | None = None) -> DataFrame:
+def range_of(column: Column, borders: Sequence) -> Column:
+    """Number of the part between ``borders`` that a value lies in, from 0; NULL lies in the first."""
+    if not borders:
+        return F.lit(0)
+    return F.size(F.filter(F.array(*[F.lit(border) for border in borders]), lambda border: border <= column))
+
+
+def max_before(df: DataFrame, order_col: str, value_col: str, out_col: str, ranges: int = RANGES) -> DataFrame:
     """Add ``out_col``: the largest ``value_col`` among rows with a smaller ``order_col``.
 
-    ``order_col`` must be unique. Rows are range-partitioned on ``order_col``;
-    each range computes a running maximum, and the maxima of all earlier ranges
-    (one row per range) are joined back.
+    ``order_col`` must be unique. Each range computes a running maximum, and the
+    maxima of all earlier ranges (one row per range) are joined back.
     """
-    spark = df.sparkSession
-    if ranges is None:
-        ranges = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-    ranged = df.repartitionByRange(ranges, order_col).withColumn("_range", F.spark_partition_id())
+    ranged = df.withColumn("_range", range_of(F.col(order_col), range_borders(df, order_col, ranges)))
     local = Window.partitionBy("_range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    ranged = ranged.withColumn("_local_max", F.max(value_col).over(local))
     per_range = ranged.groupBy("_range").agg(F.max(value_col).alias("_range_max"))
     # One row per range: a bounded table, so the prefix over ranges is cheap.
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_range.select("_range", F.max("_range_max").over(earlier).alias("_prefix_max"))
-    joined = ranged.join(F.broadcast(prefix), "_range", "left")
+    joined = ranged.withColumn("_local_max", F.max(value_col).over(local)).join(F.broadcast(prefix), "_range", "left")
     return joined.withColumn(
         out_col, F.greatest(F.col("_local_max"), F.col("_prefix_max"))
     ).drop("_range", "_local_max", "_prefix_max")
@@ -58,30 +75,52 @@ def top_k_per_group(
     )
 
 
-def previous_by_key(df: DataFrame, key: str, value_col: str, out_col: str, has_col: str) -> DataFrame:
-    """Add ``out_col``: ``value_col`` of the row arriving just before, for the same key.
-
-    Arrival order is ``(snapshot_id, pos)`` ascending, with a NULL snapshot_id
-    (a stored version) first. ``has_col`` tells whether a previous row exists,
-    since the previous value itself may be NULL.
+def neighbours(
+    df: DataFrame, key: str, value: Column, borders: Sequence = (), order: Sequence[str] = ("snapshot_id", "pos")
+) -> DataFrame:
+    """Add each row's ``place`` in the order of its key, from 1, and what its neighbours hold.
 
-    Rows are windowed per (key, snapshot_id), which is bounded by the size of
-    one response; the row before the first of each group comes from a summary
-    with one row per (key, snapshot_id). So a key delivered in a large share of
-    all records is spread over its responses instead of one task.
+    ``previous`` and ``following`` are structs with the neighbour's ``value`` as ``v``,
+    NULL where there is no neighbour. NULLs come first in the order, which must tell the
+    rows of a key apart. ``borders`` (see ``range_borders``) cut the first column of the
+    order into ranges: a key's rows are then spread over one task per range, and one row
+    per key and range is carried over. Without borders every value is a range.
     """
-    in_snapshot = Window.partitionBy(key, "snapshot_id").orderBy(F.asc_nulls_first("pos"))
-    local = df.withColumn("_prev_local", F.lag(F.struct(F.col(value_col).alias("v"))).over(in_snapshot))
-    last = df.groupBy(key, "snapshot_id").agg(
-        F.max(F.struct(F.col("pos"), F.col(value_col).alias("v")))["v"].alias("_last")
+    part = range_of(F.col(order[0]), borders) if borders else F.col(order[0])
+    rows = df.withColumns({"_range": part, "_value": F.struct(value.alias("v"))})
+    ends = F.struct(*order, "_value")
+    carried = rows.groupBy(F.col(key).alias("_key"), F.col("_range").alias("_part")).agg(
+        F.count("*").alias("_rows"), F.min(ends)["_value"].alias("_first"), F.max(ends)["_value"].alias("_last")
+    )
+    ranges = Window.partitionBy("_key").orderBy(F.asc_nulls_first("_part"))
+    carried = carried.select(
+        "_key",
+        "_part",
+        F.coalesce(F.sum("_rows").over(ranges.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+        F.lag("_last").over(ranges).alias("_last_before"),
+        F.lead("_first").over(ranges).alias("_first_after"),
     )
-    across = Window.partitionBy(key).orderBy(F.asc_nulls_first("snapshot_id"))
-    carry = last.select(
-        key, "snapshot_id", F.lag(F.struct(F.col("_last").alias("v"))).over(across).alias("_prev_group")
+    local = Window.partitionBy(key, "_range").orderBy(*[F.asc_nulls_first(c) for c in order])
+    placed = rows.withColumns(
+        {"_place": F.row_number().over(local), "_lag": F.lag("_value").over(local), "_lead": F.lead("_value").over(local)}
     )
-    joined = local.join(carry, local[key].eqNullSafe(carry[key]) & local["snapshot_id"].eqNullSafe(carry["snapshot_id"]), "left")
-    joined = joined.drop(carry[key]).drop(carry["snapshot_id"])
-    previous = F.coalesce(F.col("_prev_local"), F.col("_prev_group"))
-    return joined.withColumn(has_col, previous.isNotNull()).withColumn(out_col, previous["v"]).drop(
-        "_prev_local", "_prev_group"
+    same = F.col(key).eqNullSafe(F.col("_key")) & F.col("_range").eqNullSafe(F.col("_part"))
+    return placed.join(carried, same).select(
+        *df.columns,
+        (F.col("_before") + F.col("_place")).alias("place"),
+        F.coalesce("_lag", "_last_before").alias("previous"),
+        F.coalesce("_lead", "_first_after").alias("following"),
     )
+
+
+def previous_by_key(
+    df: DataFrame, key: str, value_col: str, out_col: str, has_col: str, borders: Sequence = ()
+) -> DataFrame:
+    """Add ``out_col``: ``value_col`` of the row arriving just before, for the same key.
+
+    Arrival order is ``(snapshot_id, pos)`` ascending, with a NULL snapshot_id
+    (a stored version) first. ``has_col`` tells whether a previous row exists,
+    since the previous value itself may be NULL. For ``borders`` see ``neighbours``.
+    """
+    found = neighbours(df, key, F.col(value_col), borders)
+    return found.select(*df.columns, F.col("previous").isNotNull().alias(has_col), F.col("previous.v").alias(out_col))

@@ -25,6 +25,8 @@ from ledgerline.operators import orders as order_ops
 from ledgerline.operators import receipts as receipt_ops
 from ledgerline.operators import reports
 from ledgerline.operators import requests as request_ops
+from ledgerline.operators.scans import range_borders
+from ledgerline.plans import history
 from ledgerline.plans import ingest as ingest_plan
 from ledgerline.plans import receipts as receipt_plan
 from ledgerline.plans.state import VersionedState
@@ -269,11 +271,22 @@ def order_version_history(spark: SparkSession, root: str) -> DataFrame:
 
 def status_transitions(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    return reports.status_transitions(t.order_state, _valid(t))
+    return reports.status_transitions(t.order_state, _valid(t), range_borders(t.feed_snapshots, "snapshot_id"))
 
 
 def out_of_order_updates(spark: SparkSession, root: str) -> DataFrame:
-    return reports.out_of_order_updates(_valid(_tables(spark, root)))
+    t = _tables(spark, root)
+    return reports.out_of_order_updates(_valid(t), range_borders(t.feed_snapshots, "snapshot_id"))
+
+
+def order_history(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return history.order_history(spark, t.feed_snapshots, t.order_state)
+
+
+def customer_summary_history(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return history.customer_summary_history(spark, t.feed_snapshots, t.order_state)
 
 
 def approx_heavy_customers(spark: SparkSession, root: str) -> DataFrame:

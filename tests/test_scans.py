@@ -2,9 +2,10 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.operators.scans import max_before, previous_by_key, top_k_per_group
+from ledgerline.operators.scans import max_before, neighbours, previous_by_key, range_borders, range_of, top_k_per_group
 
 
 def test_max_before_matches_brute_force(spark):
@@ -29,7 +30,8 @@ def test_top_k_per_group_with_a_hot_group_and_ties(spark):
     assert sorted(by_group["cold"]) == [(1, "a"), (2, "b")]
 
 
-def test_previous_by_key_across_responses_with_nulls(spark):
+@pytest.mark.parametrize("borders", [(), (2, 4), (3,)])
+def test_previous_by_key_across_responses_with_nulls(spark, borders):
     rows = [
         ("x", None, None, 5),  # the stored version comes first
         ("x", 1, 0, None),
@@ -42,7 +44,7 @@ def test_previous_by_key_across_responses_with_nulls(spark):
     df = spark.createDataFrame(rows, "key string, snapshot_id long, pos int, v int")
     got = {
         (r["key"], r["snapshot_id"], r["pos"]): (r["has"], r["prev"])
-        for r in previous_by_key(df, "key", "v", "prev", "has").collect()
+        for r in previous_by_key(df, "key", "v", "prev", "has", borders).collect()
     }
     ordered = sorted(rows, key=lambda r: (r[0], -1 if r[1] is None else r[1], -1 if r[2] is None else r[2]))
     last = {}
@@ -50,3 +52,18 @@ def test_previous_by_key_across_responses_with_nulls(spark):
         expected = (True, last[key]) if key in last else (False, None)
         assert got[(key, s, p)] == expected, (key, s, p)
         last[key] = v
+
+
+def test_neighbours_spread_a_key_that_is_in_every_response(spark):
+    rows = [("hot", s, p, f"{s}-{p}") for s in range(200) for p in range(2)] + [("cold", 7, 0, "only")]
+    df = spark.createDataFrame(rows, "key string, snapshot_id long, pos int, v string")
+    borders = range_borders(df, "snapshot_id", 10)
+    sizes = df.where("key = 'hot'").groupBy(range_of(F.col("snapshot_id"), borders)).count().collect()
+    assert len(sizes) == 10 and max(r["count"] for r in sizes) <= 60
+    got = {r["v"]: r for r in neighbours(df, "key", F.col("v"), borders).collect()}
+    hot = [r[3] for r in rows if r[0] == "hot"]
+    for at, v in enumerate(hot):
+        assert got[v]["place"] == at + 1
+        assert (got[v]["previous"] and got[v]["previous"]["v"]) == (hot[at - 1] if at else None)
+        assert (got[v]["following"] and got[v]["following"]["v"]) == (hot[at + 1] if at + 1 < len(hot) else None)
+    assert (got["only"]["place"], got["only"]["previous"], got["only"]["following"]) == (1, None, None)
