@@ -113,13 +113,17 @@ def parse_amount(value: Column, zero_as_null: bool = True, kind: Column | None =
 def parse_status(value: Column, kind: Column | None = None) -> tuple[Column, Column]:
     """(status, ok) for order_status.
 
-    An integral number or the text of an integer is read as INT; JSON null or
+    An integral number (``1``, ``1.0``, ``1e7``) or the text of an integer is read as INT; JSON null or
     a missing field gives (NULL, true); anything else gives (NULL, false).
     """
     kind = json_kind(value) if kind is None else kind
     text = as_text(value)
-    integral = (kind == "number") & text.rlike(r"^-?[0-9]+(\.0+)?\z")
-    from_number = F.when(integral, F.substring_index(text, ".", 1).try_cast("int"))
+    plain = F.when(text.rlike(r"^-?[0-9]+(\.0+)?\z"), F.substring_index(text, ".", 1).try_cast("int"))
+    # Large numbers with an exponent keep one in their text; small ones do not.
+    value_of = F.when(text.rlike("[eE]"), text.try_cast("double"))
+    from_number = F.when(
+        kind == "number", F.coalesce(plain, F.when(value_of == F.floor(value_of), value_of.try_cast("int")))
+    )
     from_text = F.when(kind == "string", text.try_cast("int"))
     status = F.coalesce(from_number, from_text)
     blank = value.isNull() | (kind == "null")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.orders import amount_mean, amount_sum, completed_amount, completed_count
+from ledgerline.functions.orders import amount_mean, amount_sum, completed_amount, completed_count, is_completed
 from ledgerline.functions.receipts import is_unsafe_name, stored_extension, url_extension, url_host
 from ledgerline.operators import feed as feed_ops
 from ledgerline.operators.orders import stored_for
@@ -535,3 +535,32 @@ def feed_key_overlap(records: DataFrame) -> DataFrame:
         F.count(F.when(repeated, F.lit(1))).cast("long").alias("n_repeated"),
         F.count(F.when(~repeated, F.lit(1))).cast("long").alias("n_new_keys"),
     )
+
+
+MONTHLY_CUSTOMER_STATEMENT_SQL = """
+SELECT customer_code,
+       CAST(date_trunc('month', updated_at) AS DATE) AS month,
+       CAST(COUNT(*) AS BIGINT) AS n_completed,
+       CAST(SUM(payment_amount) AS DECIMAL(28, 2)) AS completed_amount,
+       CAST(COUNT(*) FILTER (NOT proven) AS BIGINT) AS n_unproven,
+       CAST(SUM(payment_amount) FILTER (NOT proven) AS DECIMAL(28, 2)) AS unproven_amount
+FROM (SELECT *, partner_order_id IN (SELECT partner_order_id FROM receipt_ledger) AS proven
+      FROM order_state WHERE status = 1)
+GROUP BY ALL
+"""
+
+
+def monthly_customer_statement(orders: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Completed payments per customer and month, and how much of them has no receipt in the ledger.
+
+    The month is that of ``updated_at``, when an order was completed; NULL when unknown.
+    """
+    proven = ledger.select(ORDER_KEY).distinct().withColumn("proven", F.lit(True))
+    completed = orders.where(is_completed()).join(proven, ORDER_KEY, "left")
+    unproven = F.col("proven").isNull()
+    return completed.groupBy("customer_code", F.trunc("updated_at", "month").alias("month")).agg(
+        F.count("*").alias("n_completed"),
+        amount_sum(F.col("payment_amount")).alias("completed_amount"),
+        F.count(F.when(unproven, 1)).alias("n_unproven"),
+        amount_sum(F.when(unproven, F.col("payment_amount"))).alias("unproven_amount"),
+    )

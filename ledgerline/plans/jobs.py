@@ -26,7 +26,7 @@ from ledgerline.operators import receipts as receipt_ops
 from ledgerline.operators import reports
 from ledgerline.operators import requests as request_ops
 from ledgerline.operators.scans import range_borders
-from ledgerline.plans import history
+from ledgerline.plans import feed_profile, history, ledger_care
 from ledgerline.plans import ingest as ingest_plan
 from ledgerline.plans import receipts as receipt_plan
 from ledgerline.plans.state import VersionedState
@@ -549,6 +549,28 @@ def receipt_success_by_host(spark: SparkSession, root: str) -> DataFrame:
     return reports.receipt_success_by_host(_tables(spark, root).receipt_responses)
 
 
+def monthly_customer_statement(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return reports.monthly_customer_statement(t.order_state, t.receipt_ledger)
+
+
+def repair_receipt_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the ledger by one row per existing order; the others are set aside with their reason."""
+    t = _tables(spark, root)
+    state = VersionedState(spark, new_run_folder(spark, "repair_receipt_ledger"))
+    return ledger_care.repair_ledger(spark, t.receipt_ledger, t.order_state, state, batch_id=1)
+
+
+def reused_receipts(spark: SparkSession, root: str) -> DataFrame:
+    """Collect a cycle of receipts, then find documents that stand for several orders."""
+    t = _tables(spark, root)
+    collected = collect_receipts(spark, root).withColumn("added_at", F.lit(None).cast("timestamp_ntz"))
+    return ledger_care.reused_receipts(spark, t.receipt_ledger.unionByName(collected))
+
+
+def feed_schema_profile(spark: SparkSession, root: str) -> DataFrame:
+    return feed_profile.feed_schema_profile(spark, _tables(spark, root).feed_snapshots)
+
 
 def order_field_changes(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)

@@ -331,13 +331,17 @@ def test_values_are_read_from_their_full_text(spark):
 
     body = (
         '[{"order_id":"a","order_status":1.00000000001},{"order_id":"b","created_at":"2024-03-05\\n"},'
-        '{"order_id":"c","payment_amount":0.00499999999995,"order_status":1.0}]'
+        '{"order_id":"c","payment_amount":0.00499999999995,"order_status":1.0},'
+        '{"order_id":"d","order_status":1e7},{"order_id":"e","order_status":1e-7},{"order_id":"f","order_status":1e300},'
+        '{"order_id":"g","order_status":-2.5E9},{"order_id":"h","order_status":12345678.5},{"order_id":"i","order_status":1e2}]'
     )
     records = feed.feed_records(_responses(spark, body))
     reasons = {r["pos"]: r["reason"] for r in records.collect()}
-    assert reasons == {0: "bad_status", 1: "bad_timestamp", 2: None}
-    (row,) = feed.flatten_orders(records).collect()
-    assert (row["payment_amount"], row["status"]) == (Decimal("0.00"), 1)
+    bad = dict.fromkeys([0, 4, 5, 6, 7], "bad_status")
+    assert reasons == dict.fromkeys(range(9)) | bad | {1: "bad_timestamp"}
+    rows = {r["partner_order_id"]: r for r in feed.flatten_orders(records).collect()}
+    assert {key: r["status"] for key, r in rows.items()} == {"c": 1, "d": 10_000_000, "i": 100}
+    assert rows["c"]["payment_amount"] == Decimal("0.00")
 
 
 def test_wall_clock_values_do_not_depend_on_the_session_zone(spark):

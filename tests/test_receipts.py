@@ -122,6 +122,17 @@ def test_scan_includes_empty_hidden_and_underscore_files(spark, tmp_path):
     }
 
 
+def test_files_of_one_customer_are_hashed_by_many_tasks(spark, tmp_path):
+    folder = tmp_path / "receipts" / "big_receipts"
+    folder.mkdir(parents=True)
+    for number in range(60):
+        (folder / f"{number}_receipt.pdf").write_bytes(bytes([number]))
+    scanned = ReceiptStore("/receipts", root=str(tmp_path)).scan(spark, partitions=6)
+    per_task = scanned.groupBy(F.spark_partition_id()).count().collect()
+    assert len(per_task) == 6 and max(r["count"] for r in per_task) <= 20
+    assert ReceiptStore("/nothing", root=str(tmp_path)).scan(spark).count() == 0
+
+
 def test_settle_receipts(spark, tables_dir):
     orders = ref.rows(tables_dir, "order_state")
     expected = ref.settle(orders, ref.rows(tables_dir, "receipt_ledger"), ref.answers(tables_dir))
