@@ -51,6 +51,9 @@ NEVER_TEXT = frozenset(
     "select textarea dialog".split()
 )
 ARTICLE = frozenset(["article", "main"])
+# Elements that hold the content of a page, whatever their names say of it.
+FRAME = ARTICLE | {"html", "body"}
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Words in class, id or role that name page furniture.
 FURNITURE = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments contentinfo "
@@ -58,9 +61,21 @@ FURNITURE = frozenset(
     "notice notices popup promo promoted promotion related replies respond share sharing sidebar social sponsor "
     "sponsored subscribe subscription toolbar widget".split()
 )
+# A name with one of these tells a state (has-sidebar, comments-open), not what the element is.
+STATES = frozenset("has is no with without open closed enabled disabled".split())
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+")
 
 
+def furniture_names(names: str) -> frozenset[str]:
+    """Words in the names of an element that tell furniture."""
+    found: set[str] = set()
+    for name in names.split():
+        parts = {part.lower() for part in _NAME_PARTS.findall(name)}
+        if not parts & STATES:
+            found |= parts & FURNITURE
+    return frozenset(found)
+
+
 class Node:
     """A block element: its label, and child nodes and runs of text in page order."""
 
@@ -106,7 +121,9 @@ class TreeBuilder(HTMLParser):
         if tag == "a":
             self.links += 1
         names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-        furniture = frozenset(part.lower() for part in _NAME_PARTS.findall(names)) & FURNITURE if names else frozenset()
+        furniture = furniture_names(names) if names and tag not in FRAME else frozenset()
+        if furniture == {"header"} and any(self.open_tags[own] for own in ARTICLE):
+            furniture = frozenset()  # an article's own header has its title
         if tag in VOID:
             self.open[-1][1].content.append(" ")
         elif tag not in INLINE or furniture:
@@ -282,7 +299,8 @@ class Wrapper:
             inside = inside or (part.tag in ARTICLE and not slot.label[1])
             if slot is not self.root and slot.furniture(inside):
                 continue
-            fixed = inside and slot.repeats(part.text())
+            # A heading may be the same on every page (Ingredients, Method); it belongs to what follows.
+            fixed = inside and part.tag not in HEADINGS and slot.repeats(part.text())
             inner = [(" ", None, inside)]
             at, last = -1, None
             for child in part.content:

@@ -149,6 +149,18 @@ def test_fixed_text_within_articles_is_template():
     assert main_texts([pages[0]] * 8)[3] == "Shop closes early Day 0 Read our terms Own 0 Text 0"
 
 
+def test_names_of_the_frame_and_of_states_drop_nothing():
+    blog = (
+        "<html class='has-menu'><body class='single right-sidebar has-comments'><div id='page' class='with-sidebar'>"
+        "<header class='site-header'>Site</header><div class='nav-menu'>Menu</div><article class='post comments-open'>"
+        "<header class='entry-header'><h1>Title {i}</h1></header><h2>Ingredients</h2><p>Salt {i}</p><h2>Method</h2>"
+        "<p>Stir {i}</p><div class='share-links'>Share</div></article><div class='comments-area'>Nice {i}</div></div>"
+    )
+    expected = [f"Title {i} Ingredients Salt {i} Method Stir {i}" for i in range(8)]
+    assert main_texts([blog.format(i=i) for i in range(8)]) == expected
+    assert main_texts([blog.format(i=0)]) == expected[:1]
+
+
 def test_furniture_in_deeply_nested_pages():
     deep = "<div>" * 200 + "<script>code()</script><nav>Menu<div>Home</div></nav><div class='comments'>Nice</div>"
     assert main_texts([f"<section>{deep}<div>One</div>two{'</div>' * 200}three</section>"]) == ["One two three"]
