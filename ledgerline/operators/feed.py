@@ -56,20 +56,39 @@ ORDER_FIELD_PATHS = {
 }
 
 
+# Ids of responses landed more than once that are looked up by value.
+MOST_REPEATED = 10_000
+# Up to so many responses are dealt out evenly before they are parsed.
+FEW_RESPONSES = 1_000
+
 # Put behind a body before parsing it, to see whether the body is one value.
 END_MARKER = "end of response"
 
 
-def distinct_snapshots(snapshots: DataFrame) -> DataFrame:
+def distinct_snapshots(
+    snapshots: DataFrame, most_repeated: int = MOST_REPEATED, few_responses: int = FEW_RESPONSES
+) -> DataFrame:
     """One row per snapshot_id.
 
-    Landed copies of a response are identical rows, so removing whole-row
-    duplicates keeps one row per snapshot_id. Grouping on all columns plans as
-    a hash aggregation, combined map-side before the shuffle (a response landed
-    many times costs one row per task), and filters on any column, such as
-    the HTTP status, still reach the scan.
+    Landed copies of a response are identical rows. Which ids repeat is found from the
+    id column alone; only those rows are then compared whole, so bodies that landed once
+    are not shuffled. Should more than ``most_repeated`` ids repeat, all rows are compared.
+    A landing of few responses often lies in one file: it is dealt out to all cores, as
+    parsing costs far more than moving it.
     """
-    return snapshots.dropDuplicates()
+    per_id = snapshots.groupBy("snapshot_id").agg(F.count("*").alias("copies"))
+    total, repeated = per_id.agg(F.sum("copies"), F.count_if(F.col("copies") > 1)).first()
+    if repeated > most_repeated:
+        return snapshots.dropDuplicates()
+    if repeated:
+        ids = [row[0] for row in per_id.where("copies > 1").select("snapshot_id").collect()]
+        copied = F.coalesce(F.col("snapshot_id").isin(ids), F.lit(False))
+        distinct = snapshots.where(~copied).unionByName(snapshots.where(copied).dropDuplicates())
+    else:
+        distinct = snapshots
+    if (total or 0) <= few_responses:
+        return distinct.repartition(snapshots.sparkSession.sparkContext.defaultParallelism)
+    return distinct
 
 
 def _closed(body: Column) -> Column:

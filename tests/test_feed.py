@@ -1,6 +1,8 @@
 from collections import Counter
 
+from ledgerline.operators import feed as feed_ops
 from ledgerline.plans import jobs
+from ledgerline.schemas import SNAPSHOT_SCHEMA
 from tests import reference as ref
 from tests.helpers import bag
 
@@ -117,3 +119,13 @@ def test_landing_round_trip(spark, sf01):
     requests = {r["request_id"] for r in ref.rows(sf01, "feed_requests")}
     expected = Counter((r["snapshot_id"], r["body"]) for r in rows if r["request_id"] in requests)
     assert landed == expected
+
+
+def test_bodies_landed_once_are_not_shuffled(spark):
+    rows = [(i, 1, None, 200, f"[{i}]") for i in range(30)]
+    once = feed_ops.distinct_snapshots(spark.createDataFrame(rows, SNAPSHOT_SCHEMA), few_responses=0)
+    assert "Exchange" not in once._jdf.queryExecution().sparkPlan().toString()
+    assert "Aggregate" not in once._jdf.queryExecution().sparkPlan().toString()
+    copied = spark.createDataFrame(rows + rows[:3] + rows[:2], SNAPSHOT_SCHEMA)
+    for most_repeated in (10, 1):
+        assert bag(feed_ops.distinct_snapshots(copied, most_repeated, 0)) == Counter(rows)
