@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.common import hint_small, read_documents, stage
+from ledgerline.llm.mixing import SPACES
 
 # A line on more than this share of a site's pages is boilerplate. On the smallest
 # sites one or two pages exceed the share: a line of its own, or a page stored twice.
@@ -16,9 +17,13 @@ LEAST_PAGES = 3
 BROADCAST_SITES = 100_000
 
 
+def bare(line: Column) -> Column:
+    """A line without the white space around it, such as the carriage return of some files."""
+    return F.btrim(line, F.lit(SPACES))
+
+
 def line_code(line: Column) -> Column:
-    """A hash of a line without the white space around it."""
-    return F.xxhash64(F.trim(line))
+    return F.xxhash64(bare(line))
 
 
 def boilerplate_lines(
@@ -28,7 +33,7 @@ def boilerplate_lines(
 
     Pages are counted before they are shuffled, so one site may hold any share of them.
     """
-    lines = F.filter(F.split("text", "\n"), lambda line: F.trim(line) != "")
+    lines = F.filter(F.split("text", "\n"), lambda line: bare(line) != "")
     codes = docs.select(F.col(site).alias("site"), F.array_distinct(F.transform(lines, line_code)).alias("codes"))
     counted = codes.select("site", F.explode_outer("codes").alias("code")).groupBy("site", "code").agg(
         F.count("*").alias("pages")
@@ -56,7 +61,7 @@ def drop_boilerplate_lines(
     known = hint_small(stage(boilerplate_lines(docs, site, ratio, least_pages), "boilerplate_lines"), BROADCAST_SITES)
     rows = docs.select("doc_id", F.col(site).alias("own_site"), F.split("text", "\n").alias("all_lines"))
     marked = rows.join(known, F.col("own_site").eqNullSafe(F.col("site")), "left")
-    boilerplate = lambda line: F.array_contains("lines", line_code(line)) & (F.trim(line) != "")
+    boilerplate = lambda line: F.array_contains("lines", line_code(line)) & (bare(line) != "")
     kept = F.when(F.col("lines").isNull(), F.col("all_lines")).otherwise(
         F.filter("all_lines", lambda line: ~boilerplate(line))
     )

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -157,3 +158,29 @@ def test_boilerplate_of_small_sites(spark):
     assert {r["doc_id"]: r["text"] for r in got.collect()} == {i: f"own {i}" for i in range(9)} | {
         10: "Page\nstored twice", 11: "Page\nstored twice"
     }
+
+
+def plain_boilerplate(docs, ratio, least):
+    """What is left of each text, by counting lines in plain Python."""
+    bare = lambda line: line.strip(" \t\n\x0b\x0c\r")
+    pages, counts = Counter(site for _, _, site in docs), Counter()
+    for _, text, site in docs:
+        counts.update({(site, bare(line)) for line in (text or "").split("\n")})
+    drop = lambda site, line: line and counts[site, line] >= least and counts[site, line] > ratio * pages[site]
+    return {
+        doc_id: None if text is None else "\n".join(line for line in text.split("\n") if not drop(site, bare(line)))
+        for doc_id, text, site in docs
+    }
+
+
+def test_boilerplate_equals_a_plain_count(spark):
+    rng = random.Random(12)
+    lines = ["Menu", " Menu\t", "Menu\r", "\r", "", " \t", "rare", "Ménu", *map(str, range(60))]
+    docs = [
+        (i, "\r\n".join(rng.choices(lines, k=rng.randint(0, 12))) if i % 9 else None, rng.choice(["a", "a", "b", None]))
+        for i in range(200)
+    ]
+    frame = spark.createDataFrame(docs, "doc_id long, text string, source string").withColumn("lines", F.lit("clash"))
+    got = line_dedup.drop_boilerplate_lines(frame, ratio=0.3).collect()
+    assert {r["doc_id"]: r["text"] for r in got} == plain_boilerplate(docs, 0.3, 3)
+    assert line_dedup.drop_boilerplate_lines(frame.limit(0)).count() == 0
