@@ -11,7 +11,7 @@ from ledgerline.functions.orders import amount_mean, amount_sum, completed_amoun
 from ledgerline.functions.receipts import is_unsafe_name, stored_extension, url_extension, url_host
 from ledgerline.operators import feed as feed_ops
 from ledgerline.operators.orders import stored_for
-from ledgerline.operators.scans import max_before, previous_by_key
+from ledgerline.operators.scans import max_before, neighbours, previous_by_key
 from ledgerline.schemas import MONEY, ORDER_KEY, ORDER_VALUE_COLUMNS
 
 
@@ -564,3 +564,25 @@ def monthly_customer_statement(orders: DataFrame, ledger: DataFrame) -> DataFram
         F.count(F.when(unproven, 1)).alias("n_unproven"),
         amount_sum(F.when(unproven, F.col("payment_amount"))).alias("unproven_amount"),
     )
+
+
+def order_numbers(keys: DataFrame) -> DataFrame:
+    """Order keys of 1 to 18 digits as ``number``, each with the smallest ``snapshot_id`` that holds it."""
+    digits = keys.where(F.col(ORDER_KEY).rlike(r"^[0-9]{1,18}\z"))
+    return digits.groupBy(F.col(ORDER_KEY).cast("long").alias("number")).agg(F.min("snapshot_id").alias("snapshot_id"))
+
+
+def missed_order_ranges(numbers: DataFrame, borders: Sequence[int] = ()) -> DataFrame:
+    """Longest runs of whole numbers that lie between two known ones (see ``order_numbers``).
+
+    ``next_snapshot_id`` is the first response that holds the number after the run, so the
+    run had been passed over by then. ``borders`` between numbers spread the work.
+    """
+    placed = neighbours(numbers.withColumn("_all", F.lit(0)), "_all", F.col("number"), borders, ["number"])
+    before = F.col("previous.v")
+    return placed.where(F.col("number") > before + 1).select(
+        (before + 1).alias("first_missing"),
+        (F.col("number") - 1).alias("last_missing"),
+        (F.col("number") - before - 1).alias("n_missing"),
+        F.col("snapshot_id").alias("next_snapshot_id"),
+    )

@@ -568,6 +568,18 @@ def reused_receipts(spark: SparkSession, root: str) -> DataFrame:
     return ledger_care.reused_receipts(spark, t.receipt_ledger.unionByName(collected))
 
 
+def missed_order_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """Order numbers between known ones that no table and no landed response holds."""
+    t = _tables(spark, root)
+    known = feed_ops.explode_records(t.feed_snapshots).select(F.col("order_id").alias(ORDER_KEY), "snapshot_id")
+    for table in (t.order_state, t.order_deletes, t.receipt_ledger):
+        known = known.unionByName(table.select(ORDER_KEY), allowMissingColumns=True)
+    path = f"{new_run_folder(spark, 'missed_order_ranges')}/numbers"
+    reports.order_numbers(known).write.parquet(path)
+    numbers = spark.read.parquet(path)
+    return reports.missed_order_ranges(numbers, range_borders(numbers, "number"))
+
+
 def feed_schema_profile(spark: SparkSession, root: str) -> DataFrame:
     return feed_profile.feed_schema_profile(spark, _tables(spark, root).feed_snapshots)
 

@@ -1,4 +1,5 @@
 import math
+import re
 from collections import Counter, defaultdict
 
 from ledgerline.plans import jobs
@@ -125,6 +126,26 @@ def test_approx_heavy_customers(spark, tables_dir):
             assert abs(got[code] - share) <= 0.001
 
 
+def test_missed_order_ranges(spark, tables_dir):
+    first_seen = {}
+    for snapshot_id, _, record in sorted(ref.feed(tables_dir)[0], key=lambda e: e[:2]):
+        if isinstance(record, dict):
+            first_seen.setdefault(ref.text(record.get("order_id")), snapshot_id)
+    for table in ("order_state", "order_deletes", "receipt_ledger"):
+        for r in ref.rows(tables_dir, table):
+            first_seen.setdefault(r["partner_order_id"], None)
+    numbers = {}
+    for key, snapshot_id in first_seen.items():
+        if key and re.fullmatch("[0-9]{1,18}", key):
+            numbers.setdefault(int(key), []).append(snapshot_id)
+    known = sorted(numbers)
+    expected = Counter(
+        (a + 1, b - 1, b - a - 1, min((s for s in numbers[b] if s is not None), default=None))
+        for a, b in zip(known, known[1:]) if b > a + 1
+    )
+    assert expected and bag(jobs.missed_order_ranges(spark, tables_dir)) == expected
+
+
 def test_order_field_changes(spark, tables_dir):
     table = {r["partner_order_id"]: r for r in ref.rows(tables_dir, "order_state")}
     _, _, valid = ref.feed(tables_dir)
