@@ -29,6 +29,7 @@ from ledgerline.operators.scans import range_borders
 from ledgerline.plans import feed_profile, history, ledger_care
 from ledgerline.plans import ingest as ingest_plan
 from ledgerline.plans import receipts as receipt_plan
+from ledgerline.plans.feed_archive import FeedArchive
 from ledgerline.plans.state import VersionedState
 from ledgerline.schemas import ORDER_KEY
 from ledgerline.session import apply_feed_settings, new_run_folder
@@ -568,6 +569,16 @@ def reused_receipts(spark: SparkSession, root: str) -> DataFrame:
     return ledger_care.reused_receipts(spark, t.receipt_ledger.unionByName(collected))
 
 
+def compact_feed_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Archive the landed responses in two runs, each distinct record once; where each element is stored."""
+    t = _tables(spark, root)
+    archive = FeedArchive(spark, VersionedState(spark, new_run_folder(spark, "compact_feed_archive")))
+    for half in range_borders(t.feed_snapshots, "snapshot_id", 2):
+        archive.add(t.feed_snapshots.where(F.col("snapshot_id") <= half))
+    archive.add(t.feed_snapshots)
+    return archive.table("contents")
+
+
 def missed_order_ranges(spark: SparkSession, root: str) -> DataFrame:
     """Order numbers between known ones that no table and no landed response holds."""
     t = _tables(spark, root)
