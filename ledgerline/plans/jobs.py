@@ -305,12 +305,6 @@ def feed_page(spark: SparkSession, root: str) -> DataFrame:
     return request_ops.feed_page(t.feed_requests, _batch(t))
 
 
-def fetch_feed(spark: SparkSession, root: str) -> DataFrame:
-    """Send every request through the recorded-answer transport."""
-    t = _tables(spark, root)
-    return feed_api.fetch_feed(t.feed_requests, feed_api.RecordedFeed(t.feed_snapshots))
-
-
 def land_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Fetch every request and land the answers as JSON lines; read the landing back."""
     t = _tables(spark, root)
