@@ -190,7 +190,9 @@ def drop_repeated_passages(docs: DataFrame, passage: int = PASSAGE_WORDS) -> Dat
         filters.append((length, spark.sparkContext.broadcast(bits)))
     passages = windows(passage, filters)
     earliest = passages.groupBy("window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    later = passages.join(earliest.where("low < high").select("window", "low"), "window").where("doc_id > low")
+    # Stored first, so that a passage of very many documents can be split over tasks in the join.
+    repeated = stage(earliest.where("low < high").select("window", "low"), "repeated_windows")
+    later = passages.join(repeated, "window").where("doc_id > low")
     spans = later.groupBy(F.col("doc_id").alias("id"), F.shiftright("place", 32).alias("id_code")).agg(
         F.collect_list(F.col("place").bitwiseAND(2**31 - 1)).alias("starts")
     )
