@@ -190,7 +190,8 @@ class NearDuplicates:
         """``band``, ``node`` and the band's lowest node ``hub``, of bands with several texts."""
         members = self.texts.select("node", F.explode("bands").alias("band"))
         shared = members.groupBy("band").agg(F.min("node").alias("hub"), F.count("*").alias("size")).where("size > 1")
-        return stage(members.join(shared, "band"), "shared_bands")
+        # Stored first: a task then holds either the counts or the join, and a hot band can be split.
+        return stage(members.join(stage(shared, "band_sizes"), "band"), "shared_bands")
 
     def shingles_of(self, nodes: DataFrame) -> DataFrame:
         """``node`` and its ``shingles``, worked out anew from one document that has them."""
@@ -220,7 +221,8 @@ class NearDuplicates:
             .select("band", "node", "size", F.coalesce("component", "node").alias("component"))
         )
         mixed = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        members = stage(members.join(mixed.where("low < high").select("band"), "band"), "mixed_bands")
+        mixed = stage(mixed.where("low < high").select("band"), "mixed")
+        members = stage(members.join(mixed, "band"), "mixed_bands")
         compared = members.join(self.texts.select("node", "bands", "marks"), "node").join(
             self.shingles_of(members.select("node")), "node"
         )
