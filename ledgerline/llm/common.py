@@ -40,9 +40,13 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def hint_small(staged: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``staged`` marked for broadcast when it has at most ``max_rows`` rows."""
-    return F.broadcast(staged) if staged.count() <= max_rows else staged
+def hint_small(staged: DataFrame, max_rows: int = BROADCAST_ROWS, array: str | None = None) -> DataFrame:
+    """``staged`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    Where rows hold an ``array``, its elements are counted instead.
+    """
+    rows = staged.agg(F.sum(F.greatest(F.size(array), F.lit(1)))).first()[0] or 0 if array else staged.count()
+    return F.broadcast(staged) if rows <= max_rows else staged
 
 
 def text_slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:

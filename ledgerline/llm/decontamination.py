@@ -1,11 +1,14 @@
 """Passages of benchmark items inside documents, found with DataFrame functions alone.
 
-Around every five-word shingle that a document shares with an item, a window as
-long as the item is cut out. Windows and items get a 64-bit SimHash of their
-shingles. Fingerprints are indexed in blocks: when two differ in at most RADIUS
-bits, some block differs in at most a few, so looking up every block with all such
-differences misses no pair within the radius. Found pairs are then compared by
-their shingles, each weighted by how often it occurs.
+Windows as long as an item are cut out of the documents, and windows and items get a
+64-bit SimHash of their five-word shingles. Fingerprints are indexed in blocks: when two
+differ in at most RADIUS bits, some block differs in at most a few, so looking up every
+block with all such differences misses no pair within the radius. Found pairs are then
+compared by their shingles, each weighted by how often it occurs.
+
+Only windows that can reach the similarity get a fingerprint: those that begin with an
+item's shingle and hold enough of them. Moving any other window on to its next such
+shingle loses none that it shares with an item, so no match is missed.
 """
 
 from __future__ import annotations
@@ -24,21 +27,31 @@ SIMILARITY = 0.8
 RADIUS = 23
 BLOCK_BITS = 8
 BLOCKS = 64 // BLOCK_BITS
-NOT_A_WORD = r"[^\p{L}\p{N}]+"
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese put no spaces between words.
+UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+WORD = rf"[\p{{L}}\p{{N}}&&[^{UNSPACED}]]+|[\p{{L}}\p{{M}}\p{{N}}&&[{UNSPACED}]]"
 
 
 def word_codes(text: Column) -> Column:
-    """64-bit hashes of the words (runs of letters and digits) of a text, in lower case."""
-    words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), NOT_A_WORD), "")
+    """64-bit hashes of the words of a text, in lower case.
+
+    A word is a run of letters and digits, or one character of a script without spaces.
+    """
+    words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD), F.lit(0))
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
-def shingles(codes: Column, start: Column, words: Column) -> Column:
-    """Hashes of all shingles in the ``words`` words from position ``start`` on."""
-    first = F.sequence(start, start + words - SHINGLE_WORDS)
-    return F.when(
-        words >= SHINGLE_WORDS, F.transform(first, lambda at: F.xxhash64(*(codes[at + i] for i in range(SHINGLE_WORDS))))
-    ).otherwise(F.array().cast("array<long>"))
+def shingles(codes: Column, start: Column, words: Column, size: Column) -> Column:
+    """Hashes of all runs of ``size`` words in the ``words`` words from position ``start`` on."""
+    first = F.sequence(start + 1, start + words - size + 1)
+    return F.when(words >= size, F.transform(first, lambda at: F.xxhash64(F.slice(codes, at, size)))).otherwise(
+        F.array().cast("array<long>")
+    )
+
+
+def shingle_size(n_words: Column) -> Column:
+    """Five words; an item with fewer is a single shingle."""
+    return F.least(n_words, F.lit(SHINGLE_WORDS))
 
 
 def simhash(hashes: Column) -> Column:
@@ -88,25 +101,45 @@ def weighted_similarity(one: Column, other: Column) -> Column:
 
 
 def benchmark_items(benchmark: DataFrame) -> DataFrame:
-    """``item_id``, ``n_words``, ``hashes`` and ``fingerprint`` of items of five words or more."""
+    """``item_id``, ``n_words``, ``hashes`` and ``fingerprint`` of every item that has words."""
     items = benchmark.select("item_id", word_codes(F.col("text")).alias("codes")).withColumn("n_words", F.size("codes"))
-    items = items.where(F.col("n_words") >= SHINGLE_WORDS)
-    hashed = items.select("item_id", "n_words", shingles(F.col("codes"), F.lit(0), F.col("n_words")).alias("hashes"))
+    own = shingles(F.col("codes"), F.lit(0), F.col("n_words"), shingle_size(F.col("n_words")))
+    hashed = items.where("n_words > 0").select("item_id", "n_words", own.alias("hashes"))
     return stage(hashed, "benchmark_items").withColumn("fingerprint", simhash(F.col("hashes")))
 
 
-def shared_windows(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``doc_id`` and its ``windows`` (``n_words``, ``start``) that line up with a shared shingle."""
-    places = items.select("n_words", F.posexplode_outer("hashes").alias("item_at", "shingle")).distinct()
+def window_starts(places: Column, length: Column, n_words: Column) -> Column:
+    """Where windows of ``n_words`` can begin that reach the similarity with an item.
+
+    ``places`` are the sorted positions, in a text of ``length`` words, of shingles that
+    items of ``n_words`` have. A text shorter than the item is one window.
+    """
+    last = F.greatest(length - n_words, F.lit(0))
+    held = F.least(length, n_words) - shingle_size(n_words) + 1
+    asked = n_words - shingle_size(n_words) + 1
+    # Sets of ``held`` and ``asked`` shingles with the similarity have this many in common.
+    needed = F.ceil((held + asked) * SIMILARITY / (1 + SIMILARITY) - 1e-6).cast("int")
+    full = lambda place, at: F.get(places, at + needed - 1) < F.least(place, last) + held
+    return F.array_distinct(F.transform(F.filter(places, full), lambda place: F.least(place, last)))
+
+
+def candidate_windows(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """``doc_id`` and its ``windows`` (``n_words``, ``start``) that can match an item."""
+    known = stage(items.select("n_words", F.explode_outer("hashes").alias("shingle")).distinct(), "benchmark_shingles")
+    sizes = [row[0] for row in known.select(shingle_size(F.col("n_words"))).distinct().collect()]  # five at most
     texts = docs.select("doc_id", word_codes(F.col("text")).alias("codes"))
-    texts = texts.select("doc_id", F.size("codes").alias("length"), shingles(F.col("codes"), F.lit(0), F.size("codes")).alias("hashes"))
+    texts = texts.select("doc_id", "codes", F.explode_outer(F.array(*map(F.lit, sizes)).cast("array<int>")).alias("size"))
+    hashes = shingles(F.col("codes"), F.lit(0), F.size("codes"), F.col("size"))
+    texts = texts.select("doc_id", F.size("codes").alias("length"), hashes.alias("hashes"))
     # Outer explosion: a plain one filters by the array first and works it out twice.
-    found = texts.select("doc_id", "length", F.posexplode_outer("hashes").alias("at", "shingle")).join(
-        hint_small(stage(places, "benchmark_shingles")), "shingle"
+    found = texts.select("doc_id", "length", F.posexplode_outer("hashes").alias("place", "shingle")).join(
+        hint_small(known), "shingle"
+    )
+    places = found.groupBy("doc_id", "length", "n_words").agg(F.sort_array(F.collect_set("place")).alias("places"))
+    starts = places.select(
+        "doc_id", "n_words", F.explode(window_starts(F.col("places"), F.col("length"), F.col("n_words"))).alias("start")
     )
-    # A passage cut off by the end of the text still gets a full window, if there is room.
-    start = F.greatest(F.lit(0), F.least(F.col("at") - F.col("item_at"), F.col("length") - F.col("n_words")))
-    return found.groupBy("doc_id").agg(F.collect_set(F.struct("n_words", start.alias("start"))).alias("windows"))
+    return starts.groupBy("doc_id").agg(F.collect_set(F.struct("n_words", "start")).alias("windows"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -114,19 +147,23 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Columns: ``doc_id``, ``item_id``, ``start`` and ``n_words`` (the best window, in
     words), ``distance`` (bits) and ``similarity`` (at least 0.8). Case and punctuation
-    do not count. Items of fewer than five words, null texts and documents without a
-    match give no row; rows that share an id, or have none, are reported together.
+    do not count. An item of fewer than five words is found where all its words follow
+    each other. Texts without words, empty tables and documents without a match give no
+    row; rows that share an id, or have none, are reported together.
     """
     items = stage(benchmark_items(benchmark), "fingerprints")
-    asked = stage(shared_windows(docs, items), "shared_windows")
-    small = hint_small(asked.withColumnRenamed("doc_id", "asked_id"))
+    asked = stage(candidate_windows(docs, items), "candidate_windows")
+    small = hint_small(asked.withColumnRenamed("doc_id", "asked_id"), array="windows")
     texts = docs.select("doc_id", "text").join(small, F.col("doc_id").eqNullSafe(F.col("asked_id")))
     cut = texts.select("doc_id", word_codes(F.col("text")).alias("codes"), F.explode_outer("windows").alias("window"))
     windows = cut.select(
         "doc_id",
         "window.*",
         shingles(
-            F.col("codes"), F.col("window.start"), F.least(F.col("window.n_words"), F.size("codes") - F.col("window.start"))
+            F.col("codes"),
+            F.col("window.start"),
+            F.least(F.col("window.n_words"), F.size("codes") - F.col("window.start")),
+            shingle_size(F.col("window.n_words")),
         ).alias("own_hashes"),
     )
     windows = stage(windows, "windows").withColumn("own_fingerprint", simhash(F.col("own_hashes")))
@@ -149,9 +186,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item; columns are unchanged."""
-    leaked = stage(find_leaks(docs, benchmark).select(F.col("doc_id").alias("leaked_id")).distinct(), "leaked")
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, least_words: int = SHINGLE_WORDS) -> DataFrame:
+    """``docs`` without the documents that hold a benchmark item; columns are unchanged.
+
+    Items of fewer than ``least_words`` words remove nothing: ordinary texts hold such
+    phrases too. Documents without text stay.
+    """
+    leaks = find_leaks(docs, benchmark).where(F.col("n_words") >= least_words)
+    leaked = stage(leaks.select(F.col("doc_id").alias("leaked_id")).distinct(), "leaked")
     return docs.join(hint_small(leaked), docs["doc_id"].eqNullSafe(leaked["leaked_id"]), "left_anti")
 
 

@@ -1,6 +1,8 @@
 """Operators on single texts, on small made-up rows."""
 
 import random
+import re
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -64,6 +66,13 @@ def test_best_fit_keeps_every_constraint():
         assert np.bincount(sequence, lengths**2).max() <= 6_000
 
 
+def test_best_fit_looks_past_sequences_that_are_full_of_documents():
+    # The third piece fits only the sequence with fewer documents, though both have the same tokens left.
+    lengths = np.array([60, 30, 30, 10, 10])
+    sequence, offset = packing.best_fit(lengths, packing.Capacity(tokens=70, documents=2))
+    assert sequence.tolist() == [0, 1, 1, 0, 2] and offset.tolist() == [0, 0, 30, 60, 0]
+
+
 def test_languages_on_held_out_texts(spark):
     rng = random.Random(4)
     syllables = {"aa": ["ka", "to", "mi"], "bb": ["sch", "ung", "ei"]}  # two made-up languages
@@ -104,13 +113,61 @@ def test_benchmark_items_are_found(spark):
     docs += [(100 + i, f"{text(30)}. {items[i][1].upper()}! {text(40)}") for i in range(10)]
     changed = items[15][1].split()
     changed[0] = "other"
-    docs += [(200, " ".join(changed)), (201, None), (202, ""), (None, items[3][1])]
+    docs += [(200, " ".join(changed)), (201, None), (202, ""), (203, "Just two words."), (None, items[3][1])]
     frame = spark.createDataFrame(docs, "doc_id long, text string").withColumn("start", F.lit("clash"))
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = {(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(frame, benchmark).collect()}
-    assert found == {(100 + i, i) for i in range(10)} | {(200, 15), (None, 3)}
+    assert found == {(100 + i, i) for i in range(10)} | {(200, 15), (203, 91), (None, 3)}
     clean = decontamination.drop_contaminated(frame, benchmark)
-    assert clean.columns == frame.columns and clean.count() == 22
+    assert clean.columns == frame.columns and clean.count() == 23
+    assert decontamination.find_leaks(frame.limit(0), benchmark).count() == 0
+    assert decontamination.drop_contaminated(frame, benchmark.limit(0)).count() == len(docs)
+
+
+def leaks_by_trying_every_window(docs, items):
+    """The best similarity of each document and item; words are runs of a-z or single characters beyond."""
+    def shingles(words, size):
+        return Counter(tuple(words[at : at + size]) for at in range(len(words) - size + 1))
+
+    found = {}
+    for item_id, item in items:
+        item = re.findall("[a-z]+|[一-龥]", item)
+        own = shingles(item, min(5, len(item)))
+        for doc_id, text in docs:
+            words = re.findall("[a-z]+|[一-龥]", text)
+            for start in range(max(1, len(words) - len(item) + 1)):
+                other = shingles(words[start : start + len(item)], min(5, len(item)))
+                similarity = (own & other).total() / (own | other).total()
+                if similarity >= 0.8:
+                    found[doc_id, item_id] = max(similarity, found.get((doc_id, item_id), 0))
+    return found
+
+
+def test_leaks_equal_those_of_every_window(spark):
+    # Made-up words and characters; passages are changed, repeated, cut off or put in another order.
+    rng = random.Random(11)
+    word = lambda: "".join(rng.choices("abcdefgh", k=3))
+    items = [(i, " ".join(word() for _ in range(rng.choice([2, 4, 5, 12, 30, 31, 45])))) for i in range(30)]
+    items += [(40, "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(25))), (41, "la " * 20)]
+    docs = []
+    for i in range(300):
+        words = rng.choice(items)[1].split()
+        for _ in range(rng.choice([0, 0, 1, 2])):
+            at = rng.randrange(len(words) + 1)
+            words[at : at + rng.randrange(2)] = rng.choice([[], [word()], [word(), word()]])
+        half = len(words) // 2
+        words = rng.choice([words, words, words + words, words[half:] + words[:half], words[: -len(words) // 9 or None]])
+        around = [[word() for _ in range(rng.choice([0, 0, 3, 40]))] for _ in range(2)]
+        docs.append((i, " ".join([*around[0], *words, *around[1]])))
+    docs += [(500, f"前{items[30][1]}後"), (501, items[30][1][:-1]), (502, items[30][1][:15]), (503, "la " * 3000)]
+    got = decontamination.find_leaks(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    ).collect()
+    expected = leaks_by_trying_every_window(docs, items)
+    assert len(expected) > 80 and len(got) == len(expected)
+    assert {(r["doc_id"], r["item_id"]): round(r["similarity"], 9) for r in got} == {
+        pair: round(similarity, 9) for pair, similarity in expected.items()
+    }
 
 
 def test_fingerprints_within_the_radius_share_a_block(spark):
