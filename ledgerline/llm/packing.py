@@ -8,7 +8,6 @@ lengths), and a piece goes where all three suffice and the fit is best.
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
@@ -42,7 +41,7 @@ class Capacity:
     tokens: int = SEQUENCE_TOKENS
     documents: int | None = None
     attention: int | None = None
-    weights: tuple[float, float, float] = (1.0, 0.0, 0.0)
+    weights: tuple[float, float, float] = (1.0, 1.0, 1.0)
     rule: str = "residual_norm"
 
     def limits(self) -> np.ndarray:
@@ -103,45 +102,32 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, tokens: int = SEQUENCE_TO
 def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.ndarray]:
     """The sequence (from 0) and the offset in it of each piece, longest pieces first.
 
-    Open sequences are kept by their free tokens. Of those with equal free tokens
-    the one with most room for attention stands for all, so a choice looks at one
-    candidate for each number of free tokens. Raises ``ValueError`` for a piece
-    that fits no empty sequence.
+    Every open sequence with room for the piece in all three respects is compared.
+    Raises ``ValueError`` for a piece that fits no empty sequence.
     """
     limits, weights = capacity.limits(), np.array(capacity.weights)
-    size = capacity.tokens
-    room = np.zeros((size + 1, 3))  # of the candidate; no document fits where none is open
-    open_bins: list[list[tuple[float, float, int]]] = [[] for _ in range(size + 1)]
+    room = np.zeros((3, len(lengths)))  # tokens, documents and attention left in each sequence
     sequence, offset = np.zeros(len(lengths), dtype=np.int64), np.zeros(len(lengths), dtype=np.int64)
     used = 0
-
-    def show(free: int) -> None:
-        top = open_bins[free]
-        room[free] = (free, -top[0][1], -top[0][0]) if top else 0
-
     for at in np.argsort(-lengths, kind="stable"):
         length = int(lengths[at])
         demand = np.array([length, 1, length * length], dtype=float)
         if (demand > limits).any():
             raise ValueError(f"a piece of {length} tokens exceeds the capacity of a sequence")
-        candidates = room[length:]
-        fits = np.flatnonzero((candidates[:, 1] >= 1) & (candidates[:, 2] >= demand[2]))
+        tokens, documents, attention = room[:, :used]
+        fits = np.flatnonzero((tokens >= length) & (documents >= 1) & (attention >= demand[2]))
         if len(fits):
             if capacity.rule == "dot_product":
-                scores = -((candidates[fits] / limits) @ (weights * demand / limits))
+                scores = -((weights * demand / limits**2) @ room[:, fits])
             else:
-                scores = ((candidates[fits] - demand) / limits) ** 2 @ weights
-            free = length + int(fits[np.argmin(scores)])
-            attention, documents, chosen = heapq.heappop(open_bins[free])
-            show(free)
+                scores = weights @ ((room[:, fits] - demand[:, None]) / limits[:, None]) ** 2
+            chosen = fits[np.argmin(scores)]
         else:
-            free, documents, attention, chosen = size, -limits[1], -limits[2], used
+            chosen = used
+            room[:, chosen] = limits
             used += 1
-        sequence[at], offset[at] = chosen, size - free
-        left = free - length
-        if left:
-            heapq.heappush(open_bins[left], (attention + demand[2], documents + 1, chosen))
-            show(left)
+        sequence[at], offset[at] = chosen, capacity.tokens - room[0, chosen]
+        room[:, chosen] -= demand
     return sequence, offset
 
 
