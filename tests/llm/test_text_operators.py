@@ -101,6 +101,12 @@ def test_quality_views_agree_on_held_out_labels(spark):
     model = quality.train(docs.drop("quality"), docs.where("doc_id < 200"))
     scored = quality.score_quality(docs, model).join(docs.select("doc_id", "quality"), "doc_id")
     assert scored.where("doc_id between 200 and 400 and kept <> (quality = 1)").count() == 0
+    # Both sides hand over only what they are sure of, drawn from all documents.
+    views = [np.zeros(256 + quality.WORD_FEATURES + 5), np.zeros(quality.METADATA_FEATURES + 1)]
+    assert quality.sure_guesses(quality._inputs(docs), views, 0.5, 0).count() == 0
+    views[0][-1] = 5
+    assert quality.sure_guesses(quality._inputs(docs), views, 0.5, 0).count() == 0  # no bad ones to keep the balance
+    assert quality.score_quality(docs.limit(0), model).count() == 0
     unlabelled = quality.train(docs, docs.limit(0))
     assert quality.score_quality(docs, unlabelled).where("kept and isnan(coalesce(score, double('nan')))").count() == 401
 
