@@ -23,7 +23,8 @@ STATE_SETTINGS = {
     # streamed in few, large batches, so no store stays open after its task.
     "spark.sql.streaming.stateStore.unloadOnCommit": "true",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
-    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
+    # An executor keeps this much for good once it has had a store.
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "64",
 }
 # Text that one micro-batch takes up; what it adds to the state is then safe.
 BATCH_BYTES = 64 << 30
