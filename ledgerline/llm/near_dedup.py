@@ -29,9 +29,10 @@ PLACES, BANDS = 128, 32
 # Share of equal places below which a similarity of 0.8 is out of the question
 # (about six standard deviations).
 HOPELESS = 0.6
-# Texts of one band that a task compares with as many others, and how many at once.
-BLOCK = 4_096
-COMPARED = 64
+# A task compares a block of texts with another one. A block has about this many texts
+# at most, with about this many shingles (16 MB).
+BLOCK_TEXTS, BLOCK_SHINGLES = 4_096, 2_000_000
+COMPARED = 64  # texts compared with one at once
 _RANK_BITS = np.uint64(56)
 
 
@@ -182,7 +183,7 @@ class NearDuplicates:
         distinct = (
             self.signed.where("n_shingles > 0")
             .groupBy("key", "other_key")
-            .agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.first("marks").alias("marks"))
+            .agg(F.min("doc_id").alias("doc_id"), *(F.first(own).alias(own) for own in ("n_shingles", "bands", "marks")))
         )
         self.texts = stage(distinct.withColumn("node", F.monotonically_increasing_id()), "distinct_texts")
 
@@ -212,24 +213,45 @@ class NearDuplicates:
     def links_across(self, shared: DataFrame, groups: DataFrame) -> DataFrame:
         """Links that join groups with each other, from bands that hold texts of several.
 
-        Bands of two are settled by their hub. Larger ones are compared in blocks
-        of bounded size, each block with each other; only joining links leave a task.
+        Bands of two are settled by their hub. In larger ones, texts outside the band's
+        largest group meet all others; those inside it need not meet each other. Both
+        are dealt into blocks of bounded size, and only joining links leave a task.
         """
         members = (
             shared.where("size > 2")
             .join(groups, "node", "left")
-            .select("band", "node", "size", F.coalesce("component", "node").alias("component"))
+            .join(self.texts.select("node", "n_shingles"), "node")
+            .select("band", "node", "n_shingles", F.coalesce("component", "node").alias("component"))
         )
-        mixed = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        mixed = stage(mixed.where("low < high").select("band"), "mixed")
-        members = stage(members.join(mixed, "band"), "mixed_bands")
-        compared = members.join(self.texts.select("node", "bands", "marks"), "node").join(
+        parts = members.groupBy("band", "component").agg(
+            F.count("*").alias("texts"), F.sum("n_shingles").alias("shingles")
+        )
+        blocks = lambda texts, shingles: F.ceil(F.greatest(texts / BLOCK_TEXTS, shingles / BLOCK_SHINGLES))
+        largest = F.max(F.struct("texts", "shingles", "component"))
+        mixed = (
+            parts.groupBy("band")
+            .agg(largest.alias("top"), F.sum("texts").alias("texts"), F.sum("shingles").alias("shingles"))
+            .where(F.col("texts") > F.col("top.texts"))
+            .select(
+                "band",
+                F.col("top.component").alias("top"),
+                blocks(F.col("top.texts"), F.col("top.shingles")).alias("top_blocks"),
+                blocks(F.col("texts") - F.col("top.texts"), F.col("shingles") - F.col("top.shingles")).alias("blocks"),
+            )
+        )
+        members = stage(members.join(stage(mixed, "mixed"), "band"), "mixed_bands")
+        compared = members.drop("n_shingles").join(self.texts.select("node", "bands", "marks"), "node").join(
             self.shingles_of(members.select("node")), "node"
         )
-        blocks = F.ceil(F.col("size") / BLOCK)
+        # Blocks of the largest group are numbered after the others and meet only those.
+        inside, spread = F.col("component") == F.col("top"), F.xxhash64("node")
+        block = F.when(inside, F.col("blocks") + F.pmod(spread, "top_blocks")).otherwise(F.pmod(spread, "blocks"))
+        met = F.when(inside, F.col("blocks")).otherwise(F.col("blocks") + F.col("top_blocks"))
         dealt = (
-            compared.withColumn("block", F.pmod(F.xxhash64("node"), blocks))
-            .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+            compared.withColumn("block", block)
+            .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), met - 1)))
+            # Texts of one block meet each other wherever it meets another block.
+            .where("block <> with")
             .withColumns({"low": F.least("block", "with"), "high": F.greatest("block", "with")})
         )
         percent = self.percent
@@ -257,7 +279,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     shingles (ASCII lower case) are common. ``component_id`` is the smallest
     ``doc_id`` that links lead to, and ``kept`` marks the document that has it. A
     text with fewer words is one shingle; a null or empty text has none and is
-    linked with nothing. Rows without an id take part and are kept on their own
+    linked with nothing. An empty table gives no rows. Rows without an id take part and are kept on their own
     account only when no row with an id is linked to them.
     """
     search = NearDuplicates(docs, words, percent)

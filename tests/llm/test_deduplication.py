@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.llm import exact_dedup, line_dedup, near_dedup, substring_dedup
@@ -82,7 +83,9 @@ def test_repeated_passages(spark):
     assert substring_dedup.drop_repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
-def test_near_duplicates(spark):
+@pytest.mark.parametrize("block_texts", [near_dedup.BLOCK_TEXTS, 2])
+def test_near_duplicates(spark, monkeypatch, block_texts):
+    monkeypatch.setattr(near_dedup, "BLOCK_TEXTS", block_texts)
     rows = [row for row in made_up_texts() if row[0] is not None]
     for size in (2, 5):
         got = near_dedup.near_duplicates(spark.createDataFrame(rows, SCHEMA), words=size).collect()
@@ -115,6 +118,28 @@ def band_members(sets, signatures, components, band):
     })
 
 
+def test_blocks_of_a_large_band_find_every_link(spark, monkeypatch):
+    """One template with a growing number of changes: many groups share bands, few through the hub."""
+    monkeypatch.setattr(near_dedup, "BLOCK_TEXTS", 5)
+    rng = random.Random(8)
+    texts = [[f"t{i}" for i in range(100)]]
+    for _ in range(60):
+        own = list(rng.choice(texts))
+        for at in rng.sample(range(100), 4):
+            own[at] = f"n{rng.random()}"
+        texts.append(own)
+    rows = [(i, " ".join(own), 0, 0) for i, own in enumerate(texts)]
+    got = near_dedup.near_duplicates(spark.createDataFrame(rows, SCHEMA), words=1).collect()
+    sets = [set(own) for own in texts]
+    group = list(range(len(sets)))
+    for a, one in enumerate(sets):
+        for b, other in enumerate(sets[:a]):
+            if 100 * len(one & other) >= 80 * len(one | other) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = [low if own == high else own for own in group]
+    assert {r["doc_id"]: r["component_id"] for r in got} == dict(enumerate(group))
+
+
 def test_groups_of_one_band_are_joined_through_any_member():
     """The hub of a band need not resemble the texts that link its groups."""
     sets = [np.arange(at, at + 100, dtype=np.uint64) for at in (0, 9, 18, 500)]
