@@ -8,14 +8,15 @@ from contextlib import contextmanager
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from ledgerline.session import new_run_folder
 
-# A table of ids up to this many rows is sent to every executor (tens of
-# megabytes); a larger one is joined by a shuffle instead.
-BROADCAST_ROWS = 1_000_000
+# A table up to this size in memory is sent to every executor; a larger one is
+# joined by a shuffle instead.
+BROADCAST_BYTES = 64 << 20
 
 # Tasks work on slices of a batch of about this much text at a time.
 SLICE_BYTES = 1 << 20
@@ -58,13 +59,26 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def hint_small(staged: DataFrame, max_rows: int = BROADCAST_ROWS, array: str | None = None) -> DataFrame:
-    """``staged`` marked for broadcast when it has at most ``max_rows`` rows.
+def _held_bytes(value: Column, kind: DataType) -> Column:
+    """About how much memory a value takes in a row, eight bytes for plain numbers."""
+    if isinstance(kind, (StringType, BinaryType)):
+        own = F.octet_length(value)
+    elif isinstance(kind, ArrayType):
+        width = 8 * (len(kind.elementType) + 2 if isinstance(kind.elementType, StructType) else 1)
+        own = F.size(value) * width
+    else:
+        return F.lit(8)
+    return F.coalesce(own, F.lit(0)) + 16
 
-    Where rows hold an ``array``, its elements are counted instead.
+
+def hint_small(staged: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """``staged`` marked for broadcast when its rows take at most ``max_bytes`` in memory.
+
+    Arrays may hold numbers or structs of numbers.
     """
-    rows = staged.agg(F.sum(F.greatest(F.size(array), F.lit(1)))).first()[0] or 0 if array else staged.count()
-    return F.broadcast(staged) if rows <= max_rows else staged
+    row = sum((_held_bytes(F.col(field.name), field.dataType) for field in staged.schema), F.lit(16))
+    held = staged.agg(F.sum(row.cast("long"))).first()[0] or 0
+    return F.broadcast(staged) if held <= max_bytes else staged
 
 
 def text_slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:

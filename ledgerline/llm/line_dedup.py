@@ -12,9 +12,6 @@ from ledgerline.llm.mixing import SPACES
 # sites one or two pages exceed the share: a line of its own, or a page stored twice.
 BOILERPLATE_RATIO = 0.05
 LEAST_PAGES = 3
-# Sites whose boilerplate is sent to every executor. A site has at most its mean
-# number of lines per page divided by the ratio.
-BROADCAST_SITES = 100_000
 
 
 def bare(line: Column) -> Column:
@@ -56,9 +53,10 @@ def drop_boilerplate_lines(
 
     A line counts once per page and without the white space around it; blank lines
     are neither counted nor removed. A null text stays null and has no lines. Pages
-    without a site form a site of their own.
+    without a site form a site of their own. A row stored several times counts as
+    several pages; an empty table gives no rows.
     """
-    known = hint_small(stage(boilerplate_lines(docs, site, ratio, least_pages), "boilerplate_lines"), BROADCAST_SITES)
+    known = hint_small(stage(boilerplate_lines(docs, site, ratio, least_pages), "boilerplate_lines"))
     rows = docs.select("doc_id", F.col(site).alias("own_site"), F.split("text", "\n").alias("all_lines"))
     marked = rows.join(known, F.col("own_site").eqNullSafe(F.col("site")), "left")
     boilerplate = lambda line: F.array_contains("lines", line_code(line)) & (bare(line) != "")

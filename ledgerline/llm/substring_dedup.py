@@ -31,9 +31,8 @@ SHORTEST = 7
 # count on the last level, but never holds one back.
 FILTER_BITS = 1 << 27
 PROBES = 2
+OTHER_HASH = 400  # salt of the second hash of whole passages
 CHUNK_SHIFT = 13  # the filter is put together in parts of 2^13 64-bit words
-# Documents with passages to remove whose spans, a few numbers each, are sent to every executor.
-BROADCAST_DOCUMENTS = 300_000
 
 
 def level_lengths(words: int) -> list[int]:
@@ -81,13 +80,16 @@ def _window_batches(batches: Iterable[pa.RecordBatch], length: int, passage: int
             row = np.searchsorted(words.borders, at, side="right") - 1
             # The text's code tells rows apart that repeat an id.
             code = batch.column("code").to_numpy()[start:stop][row]
+            # What is removed must be equal: 128 bits tell whole passages apart.
+            other = window_hashes(words.hashes, length, salt=OTHER_HASH)[at] if length == passage else hashes[at] * 0
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(hashes[at].view(np.int64)),
+                    pa.array(other.view(np.int64)),
                     batch.column("doc_id").take(pa.array(row + start)),
                     pa.array(code << 32 | (at - words.borders[row])),
                 ],
-                names=["window", "doc_id", "place"],
+                names=["window", "other", "doc_id", "place"],
             )
 
 
@@ -168,7 +170,7 @@ def drop_repeated_passages(docs: DataFrame, passage: int = PASSAGE_WORDS) -> Dat
     document with a smaller id; all runs are judged on the input. The words that
     stay are joined by one space. A null text has no words. Rows without an id are
     left whole and remove nothing elsewhere; rows that share an id do not remove
-    each other's words.
+    each other's words. An empty table gives no rows.
     """
     spark = docs.sparkSession
     doc_id = docs.schema["doc_id"].dataType.simpleString()
@@ -179,7 +181,7 @@ def drop_repeated_passages(docs: DataFrame, passage: int = PASSAGE_WORDS) -> Dat
     def windows(length: int, filters: list) -> DataFrame:
         return identified.mapInArrow(
             partial(_window_batches, length=length, passage=passage, filters=filters),
-            f"window long, doc_id {doc_id}, place long",
+            f"window long, other long, doc_id {doc_id}, place long",
         )
 
     filters = []
@@ -189,10 +191,10 @@ def drop_repeated_passages(docs: DataFrame, passage: int = PASSAGE_WORDS) -> Dat
             bits = np.zeros(FILTER_BITS // 64, dtype=np.uint64)
         filters.append((length, spark.sparkContext.broadcast(bits)))
     passages = windows(passage, filters)
-    earliest = passages.groupBy("window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    earliest = passages.groupBy("window", "other").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
     # Stored first, so that a passage of very many documents can be split over tasks in the join.
-    repeated = stage(earliest.where("low < high").select("window", "low"), "repeated_windows")
-    later = passages.join(repeated, "window").where("doc_id > low")
+    repeated = stage(earliest.where("low < high").select("window", "other", "low"), "repeated_windows")
+    later = passages.join(repeated, ["window", "other"]).where("doc_id > low")
     spans = later.groupBy(F.col("doc_id").alias("id"), F.shiftright("place", 32).alias("id_code")).agg(
         F.collect_list(F.col("place").bitwiseAND(2**31 - 1)).alias("starts")
     )
@@ -203,7 +205,7 @@ def drop_repeated_passages(docs: DataFrame, passage: int = PASSAGE_WORDS) -> Dat
         F.filter("starts", lambda at, i: F.coalesce(F.get("starts", i - 1) < at - 1, F.lit(True))).alias("firsts"),
         F.filter("starts", lambda at, i: F.coalesce(F.get("starts", i + 1) > at + 1, F.lit(True))).alias("lasts"),
     )
-    runs = hint_small(stage(runs, "repeated_passages"), BROADCAST_DOCUMENTS)
+    runs = hint_small(stage(runs, "repeated_passages"))
     marked = rows.join(runs, (F.col("doc_id") == F.col("id")) & (F.col("code") == F.col("id_code")), "left")
     none = F.array().cast("array<long>")
     marked = marked.select("doc_id", "text", *(F.coalesce(name, none).alias(name) for name in ("firsts", "lasts")))
